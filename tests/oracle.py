@@ -57,9 +57,20 @@ def spark_rows(df, columns) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in df.select(*columns).collect()]
 
 
+def _key(v):
+    if v is None:
+        return (True, "", 0)
+    if isinstance(v, float):
+        return (False, "num", (1, 0.0) if math.isnan(v) else (0, v))
+    if isinstance(v, int) and not isinstance(v, bool):
+        return (False, "num", (0, v))
+    if isinstance(v, tuple):
+        return (False, "tuple", repr(v))
+    return (False, type(v).__name__, v)
+
+
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), repr(v) if isinstance(v, float) and math.isnan(v) else v)
-                 if not isinstance(v, tuple) else (False, "tuple", repr(v)) for v in row)
+    return tuple(_key(v) for v in row)
 
 
 def _equal(a, b, rel: float) -> bool:
