@@ -27,3 +27,15 @@ def small_lookup(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast join for a lookup table whose row count is checked to be small;
     a larger table is returned as is and joined by shuffle."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and continue from the
+    written copy, so later stages (and recomputation after a lost executor) start there."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -13,7 +13,7 @@ from txnrisk.functions import known_status, score_band, utc_day
 from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
 from txnrisk.operators.quantiles import approx_quantiles
 from txnrisk.plans import sql_fragments as q
-from txnrisk.plans.common import small_lookup
+from txnrisk.plans.common import cut_lineage, small_lookup
 from txnrisk.sources import tables
 
 
@@ -188,7 +188,7 @@ def iterative_sigma_clip_amounts(spark: SparkSession, data_dir: str, sigmas: flo
     groups = [r["Status"] for r in df.select("Status").distinct().collect()]
     values = (df.filter(amount.isNotNull() & ~F.isnan(amount))
                 .groupBy("Status", "TransactionAmount").agg(F.count(F.lit(1)).alias("n")))
-    values = values.checkpoint(eager=True)
+    values = cut_lineage(values)
     x = F.col("TransactionAmount").try_cast(SUM_DECIMAL)
     # Per status: the (mean, half-width) of every round so far; a value is kept while it
     # lies within all of them.

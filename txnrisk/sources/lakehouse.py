@@ -156,20 +156,21 @@ class Lakehouse:
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {table}")
         location = self._new_version_path(name)
-        df.write.format(fmt).partitionBy(*partition_by).mode("errorifexists").save(location)
-        self.spark.sql(
-            f"CREATE TABLE {table} USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) "
-            f"LOCATION '{location}'"
-        )
-        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        (df.write.format(fmt).partitionBy(*partition_by).option("path", location)
+         .mode("errorifexists").saveAsTable(table))
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
         """Replace only the partitions present in ``df``; other partitions stay as they are."""
         table = self.qualified(name)
-        check_schema(self.read(name).schema, df.select(self.read(name).columns).schema, table)
-        (df.select(self.read(name).columns).write
-         .option("partitionOverwriteMode", "dynamic")
-         .insertInto(table, overwrite=True))
+        columns = self.read(name).columns
+        check_schema(self.read(name).schema, df.select(columns).schema, table)
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(columns).write.insertInto(table, overwrite=True)
+        finally:
+            self.spark.conf.set(key, previous)
         self.spark.sql(f"REFRESH TABLE {table}")
         return self.read(name)
