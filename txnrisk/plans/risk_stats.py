@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType, B
 
 from txnrisk.functions import known_status, score_band, utc_day
 from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
+from txnrisk.functions.random import hash_uniform
 from txnrisk.operators.quantiles import approx_quantiles
 from txnrisk.plans import sql_fragments as q
 from txnrisk.plans.common import cut_lineage, small_lookup
@@ -119,13 +120,6 @@ HAVING count(*) >= 0.01 * (SELECT count(CustomerID) FROM risk_landing)
 # ---------------------------------------------------------------------------------------
 # Sampling
 
-def hash_uniform(seed: int, *cols) -> "F.Column":
-    """A repeatable uniform value in [0, 1) from a seed and the given columns (53 bits of
-    their 64-bit xxHash), independent of partitioning and cluster size."""
-    h = F.xxhash64(F.lit(seed), *cols)
-    return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-
-
 def audit_sample_by_status(spark: SparkSession, data_dir: str, seed: int = 7,
                            flagged_rate: float = 0.1, other_rate: float = 0.01) -> DataFrame:
     """A repeatable stratified audit sample: each row is drawn independently with chance
