@@ -105,3 +105,23 @@ def test_partitioned_by_day(spark, odd, lake):
 def test_incremental_gold_equals_full_rebuild(spark, sf001, lake):
     gold = loads.incremental_gold_refresh(spark, sf001, lakehouse=lake)
     assert_same_rows(gold, loads.INCREMENTAL_GOLD_SQL, sf001)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_change_set_matches_sql(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(loads.silver_change_set(spark, data_dir), loads.SILVER_CHANGE_SET_SQL, data_dir)
+
+
+def test_change_set_on_built_rows(spark):
+    import datetime as dt
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "TransactionID long, CustomerID long, RiskScore double, TransactionAmount double, " \
+             "TransactionDate timestamp, Status string"
+    old = spark.createDataFrame([(1, 5, 0.1, 10.0, t, "A"), (2, None, None, 1.0, None, "B"), (3, 1, 0.2, 2.0, t, "C"),
+                                 (4, 1, float("nan"), 2.0, t, " C")], schema)
+    new = spark.createDataFrame([(1, 5, 0.1, 10.0, t, "A"), (3, 1, 0.3, 2.0, None, "C"), (5, 1, 0.2, 2.0, t, "C"),
+                                 (4, 1, float("nan"), 2.0, t, "C")], schema)
+    got = {r[0]: (r[1], list(r[2])) for r in loads.change_set(old, new).collect()}
+    assert got == {1: ("unchanged", []), 2: ("deleted", []), 3: ("updated", ["RiskScore", "TransactionDate"]),
+                   4: ("updated", ["Status"]), 5: ("inserted", [])}

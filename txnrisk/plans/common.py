@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources.lakehouse import Lakehouse, shared_root
+from txnrisk.sources.lakehouse import Lakehouse, shared_folder, shared_root
 
 # Table names of the medallion layers.
 SILVER_TABLE = "tbl_risk_transactions_silver"
@@ -34,8 +34,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     written copy, so later stages (and recomputation after a lost executor) start there."""
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

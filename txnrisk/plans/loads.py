@@ -280,3 +280,57 @@ SELECT TransactionDate, Status, {q.exact_sum('TransactionAmount')} AS TotalFinan
        {q.exact_mean('RiskScore')} AS AverageRiskScore, count(*) AS TotalTransactionCount
 FROM s GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Change sets
+
+# Business columns compared when classifying a change, in reporting order.
+CHANGE_COLUMNS = ("CustomerID", "RiskScore", "TransactionAmount", "TransactionDate", "Status")
+
+
+def change_set(old: DataFrame, new: DataFrame, key: str = "TransactionID",
+               columns=CHANGE_COLUMNS) -> DataFrame:
+    """Classify every key of ``old`` or ``new`` as inserted, deleted, updated or unchanged,
+    listing the columns whose values differ (nulls equal nulls, text compared exactly).
+    One full outer join on the key."""
+    o = old.select(key, *[F.col(c).alias(f"_old_{c}") for c in columns]).withColumn("_in_old", F.lit(True))
+    n = new.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns]).withColumn("_in_new", F.lit(True))
+    joined = o.join(n, on=key, how="full_outer")
+    diffs = F.array_compact(F.array(*[
+        F.when(~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}")), F.lit(c)) for c in columns]))
+    in_old, in_new = F.col("_in_old").isNotNull(), F.col("_in_new").isNotNull()
+    kind = (F.when(~in_old, "inserted").when(~in_new, "deleted")
+            .when(F.size(diffs) > 0, "updated").otherwise("unchanged"))
+    return joined.select(key, kind.alias("ChangeType"),
+                         F.when(in_old & in_new, diffs).otherwise(F.array().cast("array<string>"))
+                         .alias("ChangedColumns"))
+
+
+def silver_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the existing silver table with a fresh latest-version silver built from the
+    landing rows: each transaction inserted, deleted, updated (with the changed columns)
+    or unchanged."""
+    new = silver_latest(tables.landing(spark, data_dir), run_time(), source_name=None)
+    return change_set(tables.silver_prior(spark, data_dir), new)
+
+
+SILVER_CHANGE_SET_SQL = f"""
+WITH n AS (SELECT TransactionID, CustomerID, RiskScore, TransactionAmount, ParsedDate AS TransactionDate, Status
+           FROM {q.latest_versions()}),
+j AS (SELECT coalesce(o.TransactionID, n.TransactionID) AS TransactionID, o.TransactionID IS NOT NULL AS in_old,
+             n.TransactionID IS NOT NULL AS in_new,
+             list_filter([CASE WHEN o.CustomerID IS DISTINCT FROM n.CustomerID THEN 'CustomerID' END,
+                          CASE WHEN o.RiskScore IS DISTINCT FROM n.RiskScore THEN 'RiskScore' END,
+                          CASE WHEN o.TransactionAmount IS DISTINCT FROM n.TransactionAmount
+                               THEN 'TransactionAmount' END,
+                          CASE WHEN o.TransactionDate IS DISTINCT FROM n.TransactionDate THEN 'TransactionDate' END,
+                          CASE WHEN o.Status IS DISTINCT FROM n.Status THEN 'Status' END], lambda x: x IS NOT NULL)
+               AS d
+      FROM risk_silver_prior o FULL OUTER JOIN n ON o.TransactionID = n.TransactionID)
+SELECT TransactionID,
+       CASE WHEN NOT in_old THEN 'inserted' WHEN NOT in_new THEN 'deleted' WHEN len(d) > 0 THEN 'updated'
+            ELSE 'unchanged' END AS ChangeType,
+       CASE WHEN in_old AND in_new THEN d ELSE []::VARCHAR[] END AS ChangedColumns
+FROM j
+"""

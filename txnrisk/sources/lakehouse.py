@@ -33,15 +33,19 @@ class SchemaMismatchError(ValueError):
     """The contents to write do not have the target table's schema."""
 
 
-def shared_root(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the cluster's shared checkpoint folder.
-
-    The folder comes from the session's ``spark.checkpoint.dir``, which on a cluster names
-    storage every executor can reach.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared folder: the session's ``spark.checkpoint.dir``, else the
+    checkpoint folder set on its SparkContext. On a cluster it names storage every
+    executor can reach."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir (or the SparkContext checkpoint dir)")
+    return base
+
+
+def shared_root(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` under the cluster's shared folder."""
+    base = shared_folder(spark)
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{base.rstrip('/')}/txnrisk/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
