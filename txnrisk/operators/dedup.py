@@ -1,15 +1,16 @@
 """Keeping one row per key.
 
-Picking a version is a single grouped aggregate (``max_by``/``min_by`` over a struct of
-the ordering columns), so Spark combines map-side before the shuffle and never sorts a
-whole group or collects it into one task, even when one key holds a large share of rows.
+Picking a version is ``row_number() == 1`` over the key in version order. Spark plans that
+as a partial top-1 per key on the map side (``WindowGroupLimit``) before the shuffle, so
+a key holding many rows is reduced to one row per map task first, and the final pick
+sorts only those survivors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import parse_transaction_date
@@ -18,17 +19,19 @@ from txnrisk.functions.util import as_col
 PARSED_DATE = "_ParsedDate"
 
 
+def _keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column]) -> DataFrame:
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+
+
 def keep_max(df: DataFrame, keys: Sequence[str] | str, order: Sequence) -> DataFrame:
     """One row per key: the row whose ``order`` values are largest, compared in turn.
 
     A null loses every comparison; NaN counts as the largest double. Columns keep their
     names and order.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[as_col(c).alias(f"o{i}") for i, c in enumerate(order)])
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordering).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(df.columns)
+    return _keep_first(df, keys, [as_col(c).desc_nulls_last() for c in order])
 
 
 def keep_min(df: DataFrame, keys: Sequence[str] | str, order: Sequence) -> DataFrame:
@@ -36,14 +39,7 @@ def keep_min(df: DataFrame, keys: Sequence[str] | str, order: Sequence) -> DataF
 
     A null loses every comparison (it is not taken as the smallest value).
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    fields = []
-    for i, c in enumerate(order):
-        c = as_col(c)
-        fields += [c.isNull().alias(f"n{i}"), c.alias(f"o{i}")]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.struct(*fields)).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(df.columns)
+    return _keep_first(df, keys, [as_col(c).asc_nulls_last() for c in order])
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: Sequence | None = None) -> DataFrame:
