@@ -59,10 +59,11 @@ def with_parsed_date(df: DataFrame, column: str = "TransactionDate") -> DataFram
 
 
 # Version order of landed rows: latest landing first, then the later transaction time,
-# then larger amount, score, status and customer. The file name only separates rows that
-# tie on everything else, so the result never depends on partitioning.
+# then larger amount, score, status and customer. The file name and the raw date text only
+# separate rows that tie on everything else, so the result never depends on partitioning.
 LATEST_VERSION_ORDER = (
     "LandedAt", PARSED_DATE, "TransactionAmount", "RiskScore", "Status", "CustomerID", "LandingFile",
+    "TransactionDate",
 )
 
 

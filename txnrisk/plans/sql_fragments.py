@@ -55,7 +55,7 @@ def utc_day(col: str) -> str:
 LATEST_ORDER = (
     "LandedAt DESC NULLS LAST, ParsedDate DESC NULLS LAST, TransactionAmount DESC NULLS LAST, "
     "RiskScore DESC NULLS LAST, Status DESC NULLS LAST, CustomerID DESC NULLS LAST, "
-    "LandingFile DESC NULLS LAST"
+    "LandingFile DESC NULLS LAST, TransactionDate DESC NULLS LAST"
 )
 
 
