@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.functions import exact_mean, exact_sum, utc_day
+from txnrisk.functions import exact_mean, exact_sum, round_measure, utc_day
 from txnrisk.functions.util import as_col
 
 
@@ -48,3 +48,46 @@ def group_by_time_status(df: DataFrame, grain: str | None = None,
     if grain == "day":
         return df.groupBy(utc_day("TransactionDate").alias("TxnDay"), "Status").agg(*measures)
     raise ValueError("grain must be None or 'day'")
+
+
+# ---------------------------------------------------------------------------------------
+# Two-level gold: partial measures per finest group, then any coarser grouping
+#
+# Rollups and cubes expand every input row once per grouping set before aggregating.
+# Reducing rows to one partial row per finest group first makes that expansion run over
+# the (small) set of groups instead of the whole table; the measures are decomposable:
+# counts add, exact decimal sums add, and a NaN anywhere is a flag that ORs.
+
+def partial_measures(df: DataFrame, keys: Sequence, amount="TransactionAmount", score="RiskScore",
+                     key_column="TransactionID") -> DataFrame:
+    """One row per value of ``keys`` with partial, mergeable measures."""
+    from txnrisk.functions.measures import MEAN_DECIMAL, SUM_DECIMAL, has_nan
+    a, s = as_col(amount), as_col(score)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(as_col(key_column)).alias("_ids"),
+        F.sum(a.try_cast(SUM_DECIMAL)).alias("_amt"),
+        has_nan(amount).alias("_amt_nan"),
+        F.sum(s.try_cast(MEAN_DECIMAL)).alias("_score"),
+        F.count(F.when(~F.isnan(s), s)).alias("_scored"),
+        has_nan(score).alias("_score_nan"),
+    )
+
+
+def merged_amount(scale: int = 2) -> Column:
+    """Aggregate over partial rows: exact total amount, rounded; NaN if any part had NaN."""
+    from txnrisk.functions.measures import NAN
+    return F.when(F.max("_amt_nan"), F.lit(NAN)).otherwise(round_measure(F.sum("_amt"), scale))
+
+
+def merged_mean_score(scale: int = 4) -> Column:
+    """Aggregate over partial rows: exact mean score, rounded; NaN if any part had NaN."""
+    from txnrisk.functions.measures import MEAN_DECIMAL, NAN
+    scored = F.sum("_scored")
+    mean = (F.sum("_score") / scored.cast(MEAN_DECIMAL))
+    return F.when(F.max("_score_nan"), F.lit(NAN)).otherwise(
+        F.when(scored > 0, round_measure(mean, scale)))
+
+
+def merged_rows() -> Column:
+    return F.sum("_rows").cast("long")

@@ -11,7 +11,7 @@ from txnrisk.functions.dates import MICROS_PER_HOUR
 from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
 from txnrisk.operators import sequences
 from txnrisk.operators.quantiles import nearest_rank_quantiles
-from txnrisk.operators.summarize import gold_measures
+from txnrisk.operators.summarize import merged_amount, merged_mean_score, merged_rows, partial_measures
 from txnrisk.plans import sql_fragments as q
 from txnrisk.sources import tables
 
@@ -37,11 +37,13 @@ def _rank_top(df: DataFrame, order, k: int, rank_name: str = "Rank") -> DataFram
 
 def gold_rollup_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily gold with subtotals per day and a grand total (Level day_status, day, all)."""
-    rolled = _with_day(_silver(spark, data_dir)).rollup("TxnDay", "Status").agg(
-        *gold_measures(), F.grouping_id().alias("_g"))
+    parts = partial_measures(_with_day(_silver(spark, data_dir)), ["TxnDay", "Status"])
+    rolled = parts.rollup("TxnDay", "Status").agg(
+        merged_amount().alias("TotalFinancialAmount"), merged_mean_score().alias("AverageRiskScore"),
+        merged_rows().alias("TotalTransactionCount"), F.grouping_id().alias("_g"))
     level = F.when(F.col("_g") == 0, "day_status").when(F.col("_g") == 1, "day").otherwise("all")
     return rolled.select(level.alias("Level"), "TxnDay", "Status", "TotalFinancialAmount",
-                         "AverageRiskScore", F.col("TotalTransactionCount").cast("long"))
+                         "AverageRiskScore", "TotalTransactionCount")
 
 
 GOLD_ROLLUP_DAY_STATUS_SQL = f"""
@@ -58,11 +60,13 @@ def gold_cube_day_status_band(spark: SparkSession, data_dir: str) -> DataFrame:
     with all subtotals. GroupingId adds 4, 2, 1 when TxnDay, Status, ScoreBand are left out."""
     dims = _with_day(_silver(spark, data_dir)).select(
         "TxnDay", known_status("Status").alias("Status"), score_band("RiskScore").alias("ScoreBand"),
-        "TransactionAmount")
-    cubed = dims.cube("TxnDay", "Status", "ScoreBand").agg(
+        "TransactionAmount", "TransactionID")
+    parts = partial_measures(dims.withColumn("RiskScore", F.lit(None).cast("double")),
+                             ["TxnDay", "Status", "ScoreBand"])
+    cubed = parts.cube("TxnDay", "Status", "ScoreBand").agg(
         F.grouping_id().cast("int").alias("GroupingId"),
-        F.count(F.lit(1)).alias("TxnCount"),
-        exact_sum("TransactionAmount").alias("TotalAmount"))
+        merged_rows().alias("TxnCount"),
+        merged_amount().alias("TotalAmount"))
     return cubed.select("GroupingId", "TxnDay", "Status", "ScoreBand", "TxnCount", "TotalAmount")
 
 
