@@ -11,13 +11,21 @@ from txnrisk.functions import exact_mean, exact_sum, round_measure, utc_day
 from txnrisk.functions.util import as_col
 
 
-def total_amount(column="TransactionAmount", scale: int = 2) -> Column:
-    """Signed exact sum, rounded once; null if all null; NaN if any NaN."""
+def total_amount(column="TransactionAmount", scale: int = 2, exact: bool = True) -> Column:
+    """Signed sum, rounded once; null if all null; NaN if any NaN.
+
+    ``exact`` sums decimals, so the result does not depend on the order rows are added in;
+    ``exact=False`` rounds a double sum, whose last digit can vary with partitioning."""
+    if not exact:
+        return F.round(F.sum(as_col(column)), scale)
     return exact_sum(column, scale)
 
 
-def average_risk(column="RiskScore", scale: int = 4) -> Column:
-    """Exact mean of the non-null values, rounded; null if all null; NaN if any NaN."""
+def average_risk(column="RiskScore", scale: int = 4, exact: bool = True) -> Column:
+    """Mean of the non-null values, rounded; null if all null; NaN if any NaN.
+    ``exact=False`` rounds a double mean instead."""
+    if not exact:
+        return F.round(F.avg(as_col(column)), scale)
     return exact_mean(column, scale)
 
 

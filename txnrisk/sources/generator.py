@@ -30,6 +30,21 @@ def gen_sequence_id(spark: SparkSession, n: int = 1000, start: int = FIRST_ID,
     return spark.range(start, start + n, numPartitions=partitions).withColumnRenamed("id", "TransactionID")
 
 
+def gen_uniform_int(u: Column, lo: int = CUSTOMER_RANGE[0], hi: int = CUSTOMER_RANGE[1]) -> Column:
+    """A uniform integer in [lo, hi], both ends included, from a uniform ``u`` in [0, 1)."""
+    return uniform_int(u, lo, hi)
+
+
+def gen_uniform_rounded(u: Column, lo: float, hi: float, scale: int = 2) -> Column:
+    """A uniform real in [lo, hi] rounded to ``scale`` decimals; each end gets half weight."""
+    return uniform_rounded(u, lo, hi, scale)
+
+
+def gen_choice(u: Column, values=BRONZE_STATUSES) -> Column:
+    """One of ``values``, equally likely."""
+    return choice(u, values)
+
+
 def gen_recent_timestamp(u: Column, as_of: dt.datetime, max_days: int = MAX_DAYS_BACK) -> Column:
     """``as_of`` minus 0 to ``max_days`` whole days (the time of day is kept)."""
     k = uniform_int(u, 0, max_days).cast("int")
@@ -51,9 +66,9 @@ def gen_transactions(spark: SparkSession, n: int = 1000, seed: int = 0, as_of: d
 
     return ids.select(
         tid,
-        uniform_int(u("CustomerID"), *CUSTOMER_RANGE).alias("CustomerID"),
-        uniform_rounded(u("RiskScore"), *SCORE_RANGE).alias("RiskScore"),
-        uniform_rounded(u("TransactionAmount"), *AMOUNT_RANGE).alias("TransactionAmount"),
+        gen_uniform_int(u("CustomerID"), *CUSTOMER_RANGE).alias("CustomerID"),
+        gen_uniform_rounded(u("RiskScore"), *SCORE_RANGE).alias("RiskScore"),
+        gen_uniform_rounded(u("TransactionAmount"), *AMOUNT_RANGE).alias("TransactionAmount"),
         format_timestamp(gen_recent_timestamp(u("TransactionDate"), as_of)).alias("TransactionDate"),
-        choice(u("Status"), BRONZE_STATUSES).alias("Status"),
+        gen_choice(u("Status"), BRONZE_STATUSES).alias("Status"),
     )

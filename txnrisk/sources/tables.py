@@ -38,3 +38,8 @@ def status_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known statuses (a small, fixed lookup table)."""
     return read_table(spark, data_dir, "status_codes")
+
+
+def read_table_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read the current contents of a table by its location (another layer's table)."""
+    return spark.read.format(fmt).load(path)
