@@ -125,9 +125,10 @@ class Lakehouse:
             self.spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{version}'")
         return self.read(name)
 
-    def merge_into(self, source: DataFrame, name: str, key: str = "TransactionID") -> DataFrame:
-        """Upsert ``source`` into the table by ``key``: matching rows are replaced, new keys
-        inserted, other rows kept. ``source`` must hold one row per key.
+    def merge_into(self, source: DataFrame, name: str, key="TransactionID") -> DataFrame:
+        """Upsert ``source`` into the table by ``key`` (a column name or a list of them; nulls
+        match nulls): matching rows are replaced, new keys inserted, other rows kept.
+        ``source`` must hold one row per key.
 
         The merged contents are written as a new version, so a failed merge leaves the old
         table readable and running the same merge twice gives the same rows.
@@ -136,7 +137,13 @@ class Lakehouse:
             return self.overwrite_table(source, name)
         target = self.read(name)
         check_schema(target.schema, source.schema, self.qualified(name))
-        kept = target.join(source.select(key), on=key, how="left_anti")
+        keys = [key] if isinstance(key, str) else list(key)
+        incoming = source.select(*[source[k].alias(f"_merge_{k}") for k in keys])
+        cond = None
+        for k in keys:
+            term = target[k].eqNullSafe(incoming[f"_merge_{k}"])
+            cond = term if cond is None else cond & term
+        kept = target.join(incoming, on=cond, how="left_anti")
         return self.overwrite_table(kept.unionByName(source), name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
