@@ -5,36 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def running_weight(df: DataFrame, groups: Sequence[str], value: str, weight: str,
-                   partitions: int | None = None) -> DataFrame:
-    """Add ``_cum`` (sum of ``weight`` over the group's rows with value at most this row's;
-    values must be distinct within a group) and ``_total`` (the group's total weight).
-
-    Rows are range-partitioned on (groups, value), so one group may span many partitions
-    and no task holds a whole group. Each partition's weight per group (one small row per
-    partition and group) gives the offset its running sums start from."""
-    groups = list(groups)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *groups, value).withColumn("_pid", F.spark_partition_id())
-    per_part = ranged.groupBy("_pid", *groups).agg(F.sum(weight).alias("_pw"))
-    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        "_pid", *groups,
-        F.coalesce(F.sum("_pw").over(before), F.lit(0)).alias("_off"),
-        F.sum("_pw").over(Window.partitionBy(*groups)).alias("_total"))
-    offsets = offsets.select("_pid", *[F.col(g).alias(f"_g_{g}") for g in groups], "_off", "_total")
-    within = Window.partitionBy("_pid", *groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum(weight).over(within))
-    cond = local["_pid"] == offsets["_pid"]
-    for g in groups:
-        cond = cond & local[g].eqNullSafe(offsets[f"_g_{g}"])
-    joined = local.join(F.broadcast(offsets), cond, "inner")
-    return joined.select(*[local[c] for c in df.columns],
-                         (F.col("_off") + F.col("_local")).alias("_cum"), F.col("_total"))
+from txnrisk.operators.sequences import running_sums
 
 
 def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value: str,
@@ -44,20 +18,20 @@ def nearest_rank_quantiles(df: DataFrame, groups: Sequence[str], value: str,
     values are left out; all quantiles are null for a group with no values.
 
     Values are first counted per (group, value), so only distinct values move further;
-    their running counts come from :func:`running_weight`, which spreads even a single
-    large group over many tasks. The test ``count * den >= num * N`` is done in integers,
+    their running counts come from :func:`~txnrisk.operators.sequences.running_sums`,
+    which spreads even a single large group over many tasks. The test ``count * den >= num * N`` is done in integers,
     free of rounding."""
     groups = list(groups)
     v = F.col(value)
     usable = df.filter(v.isNotNull() & ~F.isnan(v))
     counts = usable.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    cum = running_weight(counts, groups, value, "_n")
+    cum = running_sums(counts, groups, [F.col(value)], ["_n"], with_totals=True)
     picks = []
     for name, p in probabilities.items():
         frac = Fraction(str(p))
-        reached = F.col("_cum") * frac.denominator >= F.col("_total") * frac.numerator
+        reached = F.col("_cum__n") * frac.denominator >= F.col("_total__n") * frac.numerator
         picks.append(F.min(F.when(reached, F.col(value))).alias(name))
-    per_group = cum.groupBy(*groups).agg(F.max("_total").alias(count_name), *picks)
+    per_group = cum.groupBy(*groups).agg(F.max("_total__n").alias(count_name), *picks)
     # Groups without any usable value still get a row with N = 0 and null quantiles.
     all_groups = df.select(*groups).distinct()
     found = per_group.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)],

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.sources.lakehouse import Lakehouse, shared_folder, shared_root
+from txnrisk.sources.lakehouse import Lakehouse, cut_lineage, shared_root
+
+__all__ = ["cut_lineage", "job_lakehouse", "small_lookup", "shared_root", "Lakehouse"]
 
 # Table names of the medallion layers.
 SILVER_TABLE = "tbl_risk_transactions_silver"
@@ -28,11 +30,3 @@ def small_lookup(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     a larger table is returned as is and joined by shuffle."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder and continue from the
-    written copy, so later stages (and recomputation after a lost executor) start there."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint(eager=True)

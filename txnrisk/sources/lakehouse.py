@@ -43,6 +43,16 @@ def shared_folder(spark: SparkSession) -> str:
     return base
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared folder and continue from the written copy,
+    so every later consumer (and any recomputation after a lost executor) reads the same
+    rows instead of re-running a nondeterministic step."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def shared_root(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the cluster's shared folder."""
     base = shared_folder(spark)
