@@ -46,9 +46,8 @@ def merge_landing_into_silver(spark: SparkSession, data_dir: str, lakehouse: Lak
     table is committed as a new version, so a failed merge leaves the old one readable
     and repeating the merge gives the same rows."""
     lh = job_lakehouse(spark, "merge_landing_into_silver", lakehouse)
-    _seed_silver(lh, spark, data_dir)
     source = silver_latest(tables.landing(spark, data_dir), at or run_time(), source_name=None)
-    return lh.merge_into(source, SILVER_TABLE)
+    return lh.merge_into(source, SILVER_TABLE, base=tables.silver_prior(spark, data_dir))
 
 
 def _merged_silver_sql(landing_filter: str) -> str:
@@ -101,14 +100,14 @@ def _run_rows(spark: SparkSession, runs: DataFrame, files: DataFrame, started: d
     ).select(INGEST_RUNS.fieldNames())
 
 
-def load_files(lh: Lakehouse, rows: DataFrame, at: dt.datetime) -> DataFrame:
+def load_files(lh: Lakehouse, rows: DataFrame, at: dt.datetime, base: DataFrame | None = None) -> DataFrame:
     """Merge landing ``rows`` (latest version per ID) into silver, then record one succeeded
     run per landed file in the run log. The log is written only after the silver commit,
     so a stop in between leaves the files pending and a rerun merges the same rows again,
     which changes nothing."""
     spark = lh.spark
     source = silver_latest(rows, at, source_name=None)
-    silver = lh.merge_into(source, SILVER_TABLE)
+    silver = lh.merge_into(source, SILVER_TABLE, base=base)
     runs = lh.read(RUN_LOG_TABLE)
     lh.append(_run_rows(spark, runs, rows, at, run_time()), RUN_LOG_TABLE)
     return silver
@@ -120,12 +119,11 @@ def incremental_silver_load(spark: SparkSession, data_dir: str, lakehouse: Lakeh
     watermark), merging them by transaction ID; the watermark advances through the run
     log entries written after the merge commits."""
     lh = job_lakehouse(spark, "incremental_silver_load", lakehouse)
-    _seed_silver(lh, spark, data_dir)
     _seed_run_log(lh, spark, data_dir)
     watermark = silver_watermark(lh.read(RUN_LOG_TABLE))
     landing = tables.landing(spark, data_dir)
     new = landing if watermark is None else landing.filter(F.col("LandedAt") > F.lit(watermark))
-    return load_files(lh, new, at or run_time())
+    return load_files(lh, new, at or run_time(), base=tables.silver_prior(spark, data_dir))
 
 
 def pending_files(landing: DataFrame, runs: DataFrame) -> DataFrame:
@@ -141,10 +139,9 @@ def resume_silver_after_stop(spark: SparkSession, data_dir: str, lakehouse: Lake
     """Process every landing file that has no successful silver run, so no file is lost or
     loaded twice; a second resume finds nothing pending and changes nothing."""
     lh = job_lakehouse(spark, "resume_silver_after_stop", lakehouse)
-    _seed_silver(lh, spark, data_dir)
     _seed_run_log(lh, spark, data_dir)
     rows = pending_files(tables.landing(spark, data_dir), lh.read(RUN_LOG_TABLE))
-    return load_files(lh, rows, at or run_time())
+    return load_files(lh, rows, at or run_time(), base=tables.silver_prior(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------------------

@@ -135,17 +135,19 @@ class Lakehouse:
             self.spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{version}'")
         return self.read(name)
 
-    def merge_into(self, source: DataFrame, name: str, key="TransactionID") -> DataFrame:
+    def merge_into(self, source: DataFrame, name: str, key="TransactionID",
+                   base: DataFrame | None = None) -> DataFrame:
         """Upsert ``source`` into the table by ``key`` (a column name or a list of them; nulls
         match nulls): matching rows are replaced, new keys inserted, other rows kept.
-        ``source`` must hold one row per key.
+        ``source`` must hold one row per key. When the table does not exist yet, ``base``
+        (if given) stands for its current rows, and the merged result creates it in one write.
 
         The merged contents are written as a new version, so a failed merge leaves the old
         table readable and running the same merge twice gives the same rows.
         """
-        if not self.exists(name):
+        if not self.exists(name) and base is None:
             return self.overwrite_table(source, name)
-        target = self.read(name)
+        target = self.read(name) if self.exists(name) else base
         check_schema(target.schema, source.schema, self.qualified(name))
         keys = [key] if isinstance(key, str) else list(key)
         incoming = source.select(*[source[k].alias(f"_merge_{k}") for k in keys])
