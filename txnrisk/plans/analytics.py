@@ -332,7 +332,8 @@ def customer_velocity_flags(spark: SparkSession, data_dir: str, window_minutes:
     df = _dated_customer_rows(spark, data_dir).select("TransactionID", "CustomerID", "TransactionDate")
     counted = sequences.trailing_count(df, "CustomerID", "TransactionDate", window_minutes * 60_000_000,
                                        "CountLastHour")
-    return counted.filter(F.col("CountLastHour") >= threshold)
+    return counted.filter(F.col("CountLastHour") >= threshold).select(
+        "TransactionID", "CustomerID", "TransactionDate", "CountLastHour")
 
 
 CUSTOMER_VELOCITY_FLAGS_SQL = """
