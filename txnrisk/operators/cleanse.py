@@ -72,7 +72,7 @@ def to_silver_rows(latest: DataFrame, at: dt.datetime, source_name: str | None)
 
 def silver_any_version(landing: DataFrame, at: dt.datetime | None = None,
                        source_name: str | None = DEFAULT_SOURCE_NAME) -> DataFrame:
-    """Silver as the original job builds it: any one landed row per ID survives."""
+    """The basic silver build: any one landed row per ID survives."""
     keep = BRONZE.fieldNames() + (["LandingFile"] if source_name is None else [])
     df = drop_null_keys(landing.select(*keep), "TransactionID")
     df = parse_timestamp(df, "TransactionDate")

@@ -22,7 +22,7 @@ FROM {q.latest_versions()}
 
 def build_silver_transactions(spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None,
                               at: dt.datetime | None = None) -> DataFrame:
-    """Silver as the original job builds it: drop rows without an ID, keep any one row
+    """The basic silver build: drop rows without an ID, keep any one row
     per ID, parse the date, add the ingestion time and the constant source name, and
     overwrite the silver table (rejecting contents whose schema differs from it)."""
     lh = job_lakehouse(spark, "build_silver_transactions", lakehouse)
