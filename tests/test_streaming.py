@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from txnrisk.schemas import LANDING, STATUS_UPDATES
 from txnrisk.sources.lakehouse import Lakehouse

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from txnrisk.functions.dates import trim_ws
-from txnrisk.functions.util import as_col
 
 # The three statuses a landed transaction may carry, in their canonical spelling.
 BRONZE_STATUSES = ("Approved", "Pending", "Flagged_Review")

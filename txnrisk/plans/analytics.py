@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import exact_mean, exact_sum, known_status, round_measure, score_band, utc_day
-from txnrisk.functions.dates import MICROS_PER_HOUR
 from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
 from txnrisk.operators import sequences
 from txnrisk.operators.quantiles import nearest_rank_quantiles

@@ -9,7 +9,7 @@ from txnrisk.functions import known_status, parse_transaction_date, status_key,
 from txnrisk.functions.dates import MICROS_PER_DAY, hours_between
 from txnrisk.operators.dedup import count_copies, latest_versions
 from txnrisk.plans import sql_fragments as q
-from txnrisk.plans.common import small_lookup
+from txnrisk.operators.lookup import small_lookup
 from txnrisk.schemas import BRONZE_HEADER, LANDING
 from txnrisk.sources import tables
 

@@ -15,8 +15,9 @@ from txnrisk.operators.dedup import LATEST_VERSION_ORDER, PARSED_DATE, keep_max
 from txnrisk.operators.summarize import group_by_time_status
 from txnrisk.plans import sql_fragments as q
 from txnrisk.plans.common import (
-    GOLD_TABLE, QUARANTINE_TABLE, RUN_LOG_TABLE, SILVER_TABLE, cut_lineage, job_lakehouse,
+    GOLD_TABLE, QUARANTINE_TABLE, RUN_LOG_TABLE, SILVER_TABLE, job_lakehouse,
 )
+from txnrisk.sources.lakehouse import cut_lineage
 from txnrisk.plans.landing import landing_with_environment, rule_breaks
 from txnrisk.schemas import INGEST_RUNS, SILVER_COLUMNS
 from txnrisk.sources import tables

@@ -14,7 +14,8 @@ from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
 from txnrisk.functions.random import hash_uniform
 from txnrisk.operators.quantiles import approx_quantiles
 from txnrisk.plans import sql_fragments as q
-from txnrisk.plans.common import cut_lineage, small_lookup
+from txnrisk.operators.lookup import small_lookup
+from txnrisk.sources.lakehouse import cut_lineage
 from txnrisk.sources import tables
 
 

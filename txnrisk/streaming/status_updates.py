@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import status_key
 from txnrisk.operators.dedup import keep_max
-from txnrisk.plans.common import small_lookup
+from txnrisk.operators.lookup import small_lookup
 from txnrisk.schemas import STATUS_UPDATES
 from txnrisk.sources.lakehouse import Lakehouse
 from txnrisk.streaming.sinks import exactly_once, run_until_caught_up, start
