@@ -147,3 +147,25 @@ def test_silver_with_real_file_names(spark, scratch_dir):
         f.write(DIRTY_LANDING)
     silver = bronze.build_silver(spark, path, Lakehouse(spark, scratch_dir + "/lake"), source_name=None)
     assert {r[0] for r in silver.select("SourceFileName").distinct().collect()} == {"landed_2024.csv"}
+
+
+def test_draws_cover_their_ranges(spark):
+    from txnrisk.functions.random import hash_uniform
+    from txnrisk.sources.generator import gen_choice, gen_uniform_int, gen_uniform_rounded
+    u = hash_uniform(9, F.col("id"))
+    df = spark.range(200_000).select(gen_uniform_int(u, 0, 3).alias("k"),
+                                     gen_uniform_rounded(u, 0.0, 1.0, 1).alias("r"),
+                                     gen_choice(u, ["a", "b", "c"]).alias("c"))
+    ks = dict(df.groupBy("k").count().collect())
+    assert set(ks) == {0, 1, 2, 3} and all(abs(v / 50_000 - 1) < 0.03 for v in ks.values())
+    rs = dict(df.groupBy("r").count().collect())
+    assert set(rs) == {i / 10 for i in range(11)}
+    # each end point gets half the weight of an inner value
+    assert abs(rs[0.0] / rs[0.5] - 0.5) < 0.06 and abs(rs[1.0] / rs[0.5] - 0.5) < 0.06
+    assert {r[0] for r in df.select("c").distinct().collect()} == {"a", "b", "c"}
+
+
+def test_unseeded_runs_differ(spark):
+    a = gen_transactions(spark, n=100)
+    b = gen_transactions(spark, n=100)
+    assert a.exceptAll(b).count() > 0

@@ -8,6 +8,7 @@ arguments give the same rows on any cluster and with any number of partitions. O
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +46,24 @@ def gen_choice(u: Column, values=BRONZE_STATUSES) -> Column:
     return choice(u, values)
 
 
-def gen_recent_timestamp(u: Column, as_of: dt.datetime, max_days: int = MAX_DAYS_BACK) -> Column:
-    """``as_of`` minus 0 to ``max_days`` whole days (the time of day is kept)."""
+def gen_recent_timestamp(u: Column, as_of: dt.datetime | None = None, max_days: int = MAX_DAYS_BACK) -> Column:
+    """``as_of`` (the current time, read once, when not given) minus 0 to ``max_days``
+    whole days; the time of day is kept."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     k = uniform_int(u, 0, max_days).cast("int")
     return F.timestamp_add("DAY", -k, F.lit(as_of).cast("timestamp"))
 
 
-def gen_transactions(spark: SparkSession, n: int = 1000, seed: int = 0, as_of: dt.datetime | None = None,
-                     start: int = FIRST_ID, partitions: int | None = None) -> DataFrame:
+def gen_transactions(spark: SparkSession, n: int = 1000, seed: int | None = None,
+                     as_of: dt.datetime | None = None, start: int = FIRST_ID,
+                     partitions: int | None = None) -> DataFrame:
     """``n`` bronze transaction rows: TransactionID, CustomerID, RiskScore,
     TransactionAmount, TransactionDate (``yyyy-MM-dd HH:mm:ss`` text) and Status.
 
+    The same ``seed`` gives the same rows; ``seed=None`` draws a fresh one, so runs differ.
     ``as_of`` is the clock the dates count back from; it is read once when not given."""
+    if seed is None:
+        seed = random.SystemRandom().randrange(1 << 31)
     as_of = as_of or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     ids = gen_sequence_id(spark, n, start, partitions)
     tid = F.col("TransactionID")
