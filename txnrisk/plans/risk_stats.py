@@ -100,12 +100,13 @@ def approx_amount_quantiles_by_status(spark: SparkSession, data_dir: str, accura
 def heavy_hitter_customers(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Customers accounting for at least ``share`` of all landed rows with a customer.
 
-    Counts per customer come from one grouped aggregate combined map-side, so the shuffle
-    carries one partial count per customer and map task and the counts are exact; the
-    total N is a single scalar aggregate."""
+    One pass over the landing rows: a grouped count combined map-side, so the shuffle
+    carries one partial count per customer and map task and the counts are exact. The
+    per-customer counts (one row per customer) are materialised once; the total N is
+    their sum, and the filter reads the same copy."""
     landing = tables.landing(spark, data_dir).filter(F.col("CustomerID").isNotNull())
-    n = landing.count()
-    counts = landing.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("EstimatedRows"))
+    counts = cut_lineage(landing.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("EstimatedRows")))
+    n = counts.agg(F.sum("EstimatedRows")).first()[0] or 0
     heavy = counts.filter(F.col("EstimatedRows") >= F.lit(share * n))
     return heavy.withColumn("Share", F.col("EstimatedRows") / F.lit(float(n)))
 
