@@ -126,3 +126,14 @@ def test_current_status_never_goes_back(spark, scratch_dir):
     out = {r[0]: tuple(r[1:]) for r in us.stream_status_updates_upsert(spark, src, codes, lake).collect()}
     assert out == {1: ("Declined", dt.datetime(2026, 3, 5), "rv-0002"),
                    2: ("Pending", dt.datetime(2026, 3, 4), "rv-0001")}
+
+
+def test_more_files_per_batch_same_silver(spark, scratch_dir):
+    folder = scratch_dir + "/arrivals"
+    _drop(spark, folder, 0, FILE_A)
+    _drop(spark, folder, 1, FILE_B)
+    src = _drop(spark, folder, 2, FILE_C)
+    one = ls.stream_landing_to_silver(spark, src, Lakehouse(spark, scratch_dir + "/one"))
+    many = ls.stream_landing_to_silver(spark, src, Lakehouse(spark, scratch_dir + "/many"), files_per_batch=3)
+    cols = [c for c in one.columns if c != "IngestionTimestamp"]
+    assert sorted(map(str, one.select(cols).collect())) == sorted(map(str, many.select(cols).collect()))

@@ -33,7 +33,7 @@ def status_update_stream(spark: SparkSession, source: str, files_per_batch: int
 
 
 def stream_status_updates_upsert(spark: SparkSession, source: str, status_codes: DataFrame,
-                                 lakehouse: Lakehouse) -> DataFrame:
+                                 lakehouse: Lakehouse, files_per_batch: int = 1) -> DataFrame:
     """Maintain each transaction's current status from the stream of status changes.
 
     Each batch keeps its recognised changes (status read trimmed, case ignored, a space as
@@ -41,7 +41,7 @@ def stream_status_updates_upsert(spark: SparkSession, source: str, status_codes:
     it only where it beats the stored one, so older messages never overwrite newer ones."""
     out = CURRENT_STATUS_TABLE
     codes = small_lookup(status_codes.select(F.upper("Status").alias("_key"), F.col("Status").alias("_code")))
-    updates = status_update_stream(spark, source)
+    updates = status_update_stream(spark, source, files_per_batch)
     recognised = updates.join(codes, status_key("Status") == codes["_key"], "inner").select(
         "TransactionID", F.col("_code").alias("CurrentStatus"), F.col("UpdatedAt").alias("StatusUpdatedAt"),
         "Reviewer")
