@@ -54,7 +54,10 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: Sequence |
 
 
 def with_parsed_date(df: DataFrame, column: str = "TransactionDate") -> DataFrame:
-    """Add the parsed transaction time as a helper column for ordering versions."""
+    """Add the parsed transaction time as a helper column for ordering versions (kept when
+    the rows already carry it)."""
+    if PARSED_DATE in df.columns:
+        return df
     return df.withColumn(PARSED_DATE, parse_transaction_date(column))
 
 

@@ -38,12 +38,14 @@ FROM risk_landing GROUP BY TransactionDate
 RULES = ("null_id", "bad_date", "bad_amount", "bad_score", "bad_status")
 
 
-def rule_breaks(df: DataFrame):
-    """Column: the names of the rules a landing row breaks, in rule order."""
+def rule_breaks(df: DataFrame, parsed_date=None):
+    """Column: the names of the rules a landing row breaks, in rule order. ``parsed_date``
+    may name an already parsed TransactionDate column to avoid parsing twice."""
     amount, score = F.col("TransactionAmount"), F.col("RiskScore")
+    parsed = F.col(parsed_date) if parsed_date else parse_transaction_date("TransactionDate")
     checks = {
         "null_id": F.col("TransactionID").isNull(),
-        "bad_date": parse_transaction_date("TransactionDate").isNull(),
+        "bad_date": parsed.isNull(),
         "bad_amount": amount.isNull() | F.isnan(amount),
         "bad_score": score.isNotNull() & (F.isnan(score) | (score < 0) | (score > 1)),
         "bad_status": known_status("Status").isNull(),

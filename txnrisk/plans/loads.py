@@ -154,8 +154,9 @@ def build_silver_with_quarantine(spark: SparkSession, data_dir: str, lakehouse:
     every invalid row goes, unchanged, to a quarantine table with the rules it breaks."""
     lh = job_lakehouse(spark, "build_silver_with_quarantine", lakehouse)
     landing = tables.landing(spark, data_dir)
-    checked = landing.withColumn("Reasons", rule_breaks(landing))
-    lh.overwrite_table(checked.filter(F.size("Reasons") > 0), QUARANTINE_TABLE, check=False)
+    parsed = landing.withColumn(PARSED_DATE, parse_transaction_date("TransactionDate"))
+    checked = parsed.withColumn("Reasons", rule_breaks(parsed, PARSED_DATE))
+    lh.overwrite_table(checked.filter(F.size("Reasons") > 0).drop(PARSED_DATE), QUARANTINE_TABLE, check=False)
     valid = checked.filter(F.size("Reasons") == 0).drop("Reasons").withColumn("Status", known_status("Status"))
     return lh.overwrite_table(silver_latest(valid, at or run_time(), source_name=None), SILVER_TABLE)
 
