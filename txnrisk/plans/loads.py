@@ -222,7 +222,7 @@ def write_silver_partitioned_by_day(spark: SparkSession, data_dir: str,
     as read back from the table."""
     lh = job_lakehouse(spark, "write_silver_partitioned_by_day", lakehouse)
     silver = tables.silver_prior(spark, data_dir).withColumn("TxnDay", utc_day("TransactionDate"))
-    table = lh.create_partitioned(silver.repartition("TxnDay"), SILVER_BY_DAY_TABLE, ["TxnDay"])
+    table = lh.create_partitioned(silver, SILVER_BY_DAY_TABLE, ["TxnDay"])
     return table.groupBy("TxnDay").agg(F.count(F.lit(1)).alias("RowCount"))
 
 

@@ -169,17 +169,22 @@ class Lakehouse:
 
     # -- partitioned tables ------------------------------------------------------------
     def create_partitioned(
-        self, df: DataFrame, name: str, partition_by: list[str], fmt: str = "parquet"
+        self, df: DataFrame, name: str, partition_by: list[str], fmt: str = "parquet",
+        max_records_per_file: int = 5_000_000,
     ) -> DataFrame:
         """Write ``df`` as a table with one folder per value of ``partition_by``.
 
-        A null partition value gets a folder of its own and reads back as null.
+        A null partition value gets a folder of its own and reads back as null. Every task
+        writes its own rows into the folders they belong to (sorted by partition value, so
+        it keeps one file open at a time); no partition value is gathered into one task,
+        and files are capped at ``max_records_per_file`` rows.
         """
         table = self.qualified(name)
         if self.exists(name):
             self.spark.sql(f"DROP TABLE {table}")
         location = self._new_version_path(name)
-        (df.write.format(fmt).partitionBy(*partition_by).option("path", location)
+        (df.sortWithinPartitions(*partition_by).write.format(fmt).partitionBy(*partition_by)
+         .option("path", location).option("maxRecordsPerFile", max_records_per_file)
          .mode("errorifexists").saveAsTable(table))
         return self.read(name)
 
