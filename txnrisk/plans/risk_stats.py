@@ -260,22 +260,23 @@ def risk_score_drift_by_day(spark: SparkSession, data_dir: str, baseline_start:
     return daily.select("TxnDay", "Rows", "MeanScore", psi.alias("PSI"))
 
 
-RISK_SCORE_DRIFT_BY_DAY_SQL = f"""
+def _drift_sql() -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE band = {i}) AS c{i}" for i in range(10))
+    base = ", ".join(f"greatest(count(*) FILTER (WHERE band = {i})::DOUBLE / count(*), 0.0001) AS e{i}"
+                     for i in range(10))
+    terms = " + ".join(f"(greatest(c{i}::DOUBLE / Rows, 0.0001) - (SELECT e{i} FROM base)) "
+                       f"* ln(greatest(c{i}::DOUBLE / Rows, 0.0001) / (SELECT e{i} FROM base))"
+                       for i in range(10))
+    return f"""
 WITH r AS (SELECT {q.utc_day('TransactionDate')} AS TxnDay, RiskScore,
                   least(floor(RiskScore * 10), 9)::INTEGER AS band
            FROM risk_silver_prior
            WHERE TransactionDate IS NOT NULL AND RiskScore IS NOT NULL AND NOT isnan(RiskScore)
              AND RiskScore >= 0 AND RiskScore <= 1),
-bands AS (SELECT range AS band FROM range(10)),
-base AS (SELECT b.band, greatest(count(r.band)::DOUBLE / (SELECT count(*) FROM r
-                 WHERE TxnDay BETWEEN DATE '2026-03-01' AND DATE '2026-03-07'), 0.0001) AS e
-         FROM bands b LEFT JOIN (SELECT * FROM r WHERE TxnDay BETWEEN DATE '2026-03-01' AND DATE '2026-03-07') r
-         ON r.band = b.band GROUP BY b.band),
-days AS (SELECT TxnDay, count(*) AS Rows, avg(RiskScore) AS MeanScore FROM r GROUP BY TxnDay),
-cells AS (SELECT d.TxnDay, b.band, greatest(count(r.band)::DOUBLE / any_value(d.Rows), 0.0001) AS a
-          FROM days d CROSS JOIN bands b LEFT JOIN r ON r.TxnDay = d.TxnDay AND r.band = b.band
-          GROUP BY d.TxnDay, b.band)
-SELECT d.TxnDay, d.Rows, d.MeanScore, sum((c.a - base.e) * ln(c.a / base.e)) AS PSI
-FROM days d JOIN cells c USING (TxnDay) JOIN base USING (band)
-GROUP BY d.TxnDay, d.Rows, d.MeanScore
+base AS (SELECT {base} FROM r WHERE TxnDay BETWEEN DATE '2026-03-01' AND DATE '2026-03-07'),
+days AS (SELECT TxnDay, count(*) AS Rows, avg(RiskScore) AS MeanScore, {counts} FROM r GROUP BY TxnDay)
+SELECT TxnDay, Rows, MeanScore, {terms} AS PSI FROM days
 """
+
+
+RISK_SCORE_DRIFT_BY_DAY_SQL = _drift_sql()
