@@ -78,3 +78,35 @@ def test_core_plans(spark, sf0001):
     scan = gold_rows._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<TransactionAmount:double,RiskScore:double,TransactionDate:timestamp,Status:string>" in scan \
         or "ReadSchema: struct<TransactionID:bigint,RiskScore:double,TransactionAmount:double,TransactionDate" in scan
+
+
+WRITER = """
+import sys, datetime as dt
+sys.path.insert(0, {repo!r})
+from pyspark.sql import SparkSession
+from txnrisk.sources.lakehouse import Lakehouse
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", {root!r} + "/wh").getOrCreate())
+lake = Lakehouse(spark, {root!r} + "/lake")
+lake.overwrite_table(spark.createDataFrame([(1, "a"), (2, "b")], "TransactionID long, v string"), "t")
+lake.merge_into(spark.createDataFrame([(2, "B")], "TransactionID long, v string"), "t")
+spark.stop()
+"""
+
+
+def test_attach_finds_tables_of_an_earlier_application(spark, scratch_dir):
+    import pathlib
+    import subprocess
+    import sys
+    repo = str(pathlib.Path(__file__).resolve().parent.parent)
+    code = WRITER.format(repo=repo, root=scratch_dir)
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=300, capture_output=True)
+    # an unfinished write left behind (no commit marker) must not be picked
+    import os
+    os.makedirs(f"{scratch_dir}/lake/tables/t/v-9999999999999-unfinished")
+    lake = Lakehouse(spark, scratch_dir + "/lake", database="attached_lake", attach_existing=False)
+    assert not lake.exists("t")
+    assert lake.attach() == ["t"]
+    assert sorted(lake.read("t").collect()) == [(1, "a"), (2, "B")]
+    again = Lakehouse(spark, scratch_dir + "/lake", database="attached_again")
+    assert sorted(again.read("t").collect()) == [(1, "a"), (2, "B")]

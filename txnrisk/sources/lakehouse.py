@@ -77,7 +77,8 @@ def check_schema(expected: StructType, actual: StructType, table: str) -> None:
 class Lakehouse:
     """A root folder and a catalog database holding the pipeline's tables."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None,
+                 attach_existing: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]
@@ -85,6 +86,37 @@ class Lakehouse:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/catalog'"
         )
+        if attach_existing:
+            self.attach()
+
+    # -- tables found under the root -----------------------------------------------------
+    def _list(self, path: str) -> list[tuple[str, bool]]:
+        """Entries directly under ``path`` as (name, is_directory); empty if it is missing."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        return [(st.getPath().getName(), st.isDirectory()) for st in fs.listStatus(folder)]
+
+    def attach(self) -> list[str]:
+        """Register the tables found under the root that the catalog does not know yet (for
+        example after a restart with an in-memory catalog). Each table points at its newest
+        version folder that Spark committed (one holding ``_SUCCESS``); unfinished folders
+        are never picked. Returns the names registered."""
+        found = []
+        for name, is_dir in self._list(self.path("tables")):
+            if not is_dir or self.exists(name):
+                continue
+            versions = sorted((v for v, d in self._list(self.path("tables", name)) if d and v.startswith("v-")),
+                              reverse=True)
+            for version in versions:
+                location = self.path("tables", name, version)
+                if any(f == "_SUCCESS" for f, _ in self._list(location)):
+                    self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+                    found.append(name)
+                    break
+        return found
 
     # -- names and paths -------------------------------------------------------------
     def qualified(self, name: str) -> str:
