@@ -125,3 +125,15 @@ def test_change_set_on_built_rows(spark):
     got = {r[0]: (r[1], list(r[2])) for r in loads.change_set(old, new).collect()}
     assert got == {1: ("unchanged", []), 2: ("deleted", []), 3: ("updated", ["RiskScore", "TransactionDate"]),
                    4: ("updated", ["Status"]), 5: ("inserted", [])}
+
+
+def test_chained_loads_on_one_lakehouse(spark, sf001, scratch_dir):
+    from txnrisk.operators.summarize import group_by_time_status
+    lake = Lakehouse(spark, scratch_dir + "/risk")
+    loads.incremental_silver_load(spark, sf001, lakehouse=lake)
+    resumed = loads.resume_silver_after_stop(spark, sf001, lakehouse=lake)
+    assert resumed.select("TransactionID").distinct().count() == resumed.count()
+    gold = loads.incremental_gold_refresh(spark, sf001, lakehouse=lake)
+    assert_frames_equal(gold, group_by_time_status(lake.read("tbl_risk_transactions_silver")))
+    reopened = Lakehouse(spark, scratch_dir + "/risk", database="risk_reopened")
+    assert reopened.exists("tbl_risk_transactions_silver") and reopened.exists("fact_risk_summary")
