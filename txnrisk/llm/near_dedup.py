@@ -147,3 +147,11 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents; the smallest doc_id of each group stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns; of rows
+    repeating a doc_id, one stays. Rows without doc_id stay where their group has no other."""
+    groups = stored(near_duplicates(docs))
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped"]), "left_anti").dropDuplicates(["doc_id"])
