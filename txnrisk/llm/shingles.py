@@ -5,8 +5,7 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-from txnrisk.llm.vocabularies import Memory
-
+BLOCK = 1 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -17,6 +16,43 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+_rng = np.random.default_rng(11)
+_BYTE_VALUES = _rng.integers(0, 1 << 64, 256, np.uint64)
+_PLACE_FACTORS = _rng.integers(0, 1 << 64, 64, np.uint64) | np.uint64(1)
+_BASE = int(_PLACE_FACTORS[-1])
+_POWERS = np.cumprod(np.full(BLOCK + 1, _BASE, np.uint64))
+_INVERSE_POWERS = np.cumprod(np.full(BLOCK + 1, pow(_BASE, -1, 1 << 64), np.uint64))
+_WHITE_SPACE = b" \t\n\x0b\x0c\r"
+_IS_WORD = np.array([byte not in _WHITE_SPACE for byte in range(256)])
+
+
+def _block_words(block: bytes) -> np.ndarray:
+    data = np.frombuffer(block, np.uint8)
+    in_word = np.concatenate([[False], _IS_WORD[data], [False]])
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    start, end = edges[::2], edges[1::2]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * _POWERS[:len(data)])])
+    return mixed((sums[end] - sums[start]) * _INVERSE_POWERS[start])
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash per word, words being what lies between ASCII white space. Works through
+    long texts in blocks that end after white space; only a word longer than a block is hashed
+    by itself."""
+    parts, at = [], 0
+    while len(text) - at > BLOCK:
+        cut = max(text.rfind(bytes([c]), at, at + BLOCK) for c in _WHITE_SPACE) + 1
+        if cut > 0:
+            parts.append(_block_words(text[at:cut]))
+        else:
+            found = [i for c in _WHITE_SPACE if (i := text.find(bytes([c]), at)) >= 0]
+            cut = min(found, default=len(text))
+            parts.append(np.array([xxhash.xxh3_64_intdigest(text[at:cut])], np.uint64))
+        at = cut
+    parts.append(_block_words(text[at:]))
+    return np.concatenate(parts)
+
+
 class Shingler:
     """Turns a text into the sorted hashes of its distinct shingles of ``width`` words.
 
@@ -26,19 +62,18 @@ class Shingler:
 
     def __init__(self, width: int):
         self._width = width
-        self._words = Memory(xxhash.xxh3_64_intdigest)
 
     def hashes(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode().lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        word_hashes = np.fromiter(map(self._words.__getitem__, words), np.uint64, len(words))
+        words = word_hashes((text or "").encode().lower())
+        if not len(words):
+            return words
         width = min(self._width, len(words))
         n = len(words) - width + 1
-        shingle = np.full(n, width, np.uint64)
+        shingles = np.full(n, width, np.uint64)
         for i in range(width):
-            shingle = mixed(shingle * GOLDEN + word_hashes[i:i + n])
-        return np.unique(shingle)
+            shingles += words[i:i + n] * _PLACE_FACTORS[i]
+        shingles = np.sort(mixed(shingles))
+        return shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])]
 
 
 class MinHash:
@@ -47,18 +82,18 @@ class MinHash:
 
     def __init__(self, samples: int, seed: int = 1):
         rng = np.random.default_rng(seed)
-        self._flip = rng.integers(0, 1 << 32, samples, np.uint32)
-        self._factor = rng.integers(0, 1 << 32, samples, np.uint32) | np.uint32(1)
+        self._flip = rng.integers(0, 1 << 32, samples, np.uint32)[:, None]
+        self._factor = rng.integers(0, 1 << 32, samples, np.uint32)[:, None] | np.uint32(1)
         self._number = mixed(np.arange(1, samples + 1, dtype=np.uint64))
 
     def samples(self, hashes: np.ndarray) -> np.ndarray:
         """The samples, each made distinct from equal values at other places."""
         high = (hashes >> np.uint64(32)).astype(np.uint32)
         least = np.full(len(self._flip), 0xFFFFFFFF, np.uint32)
-        for at in range(0, len(high), 256):
-            block = high[at:at + 256, None] ^ self._flip
+        for at in range(0, len(high), 1024):
+            block = self._flip ^ high[at:at + 1024]
             block *= self._factor
-            np.minimum(least, block.min(axis=0), out=least)
+            np.minimum(least, block.min(axis=1), out=least)
         return mixed(least.astype(np.uint64) ^ self._number)
 
 
