@@ -56,7 +56,8 @@ class StreamingBpe:
         content = json.loads(definition)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
         self.lookahead = sufficient_lookahead(merges)
-        self._block = block
+        # A window must hold any one token and its lookahead, or no token of it would be stable.
+        self._block = max(block, max(map(len, content["model"]["vocab"])))
         self._special = {token["content"]: token["id"] for token in content["added_tokens"]}
         self._special_pattern = regex.compile("|".join(map(regex.escape, self._special)) or r"(?!)")
         self._bytes = {i: bytes(SYMBOL_BYTES[c] for c in token) for token, i in content["model"]["vocab"].items()
