@@ -93,6 +93,14 @@ def test_late_row_monitor(spark, scratch_dir):
                    dt.datetime(2026, 3, 5): (2, 1, 0)}
 
 
+def test_late_row_monitor_counts_files_delivered_out_of_order(spark, scratch_dir):
+    folder = scratch_dir + "/arrivals"
+    for seq, rows in enumerate((FILE_C, FILE_B, FILE_A)):
+        src = _drop(spark, folder, seq, rows)
+    out = ls.stream_late_row_monitor(spark, src, Lakehouse(spark, scratch_dir + "/lake"))
+    assert sorted(r["Rows"] for r in out.collect()) == [2, 2, 4]
+
+
 def test_hourly_gold_drops_rows_behind_watermark(spark, scratch_dir):
     lake = Lakehouse(spark, scratch_dir + "/lake")
     folder = scratch_dir + "/arrivals"
