@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_frames_equal, assert_same_rows, duckdb_connection
+from txnrisk.operators.summarize import group_by_time_status
 from txnrisk.plans import loads
 from txnrisk.sources.lakehouse import Lakehouse
 
@@ -100,6 +101,14 @@ def test_partitioned_by_day(spark, odd, lake):
     after = lake.read(loads.SILVER_BY_DAY_TABLE)
     assert after.filter(F.col("TxnDay") == F.lit(day)).count() == 3
     assert after.filter((F.col("TxnDay") != F.lit(day)) | F.col("TxnDay").isNull()).count() == before_other
+    # another application finds every partition
+    reopened = Lakehouse(spark, lake.root, database="days_reopened")
+    assert_frames_equal(reopened.read(loads.SILVER_BY_DAY_TABLE), after)
+    # a failed rewrite leaves the table as it is
+    failing = after.withColumn("Status", F.raise_error(F.lit("made-up failure for the test")).cast("string"))
+    with pytest.raises(Exception):
+        lake.create_partitioned(failing, loads.SILVER_BY_DAY_TABLE, ["TxnDay"])
+    assert_frames_equal(lake.read(loads.SILVER_BY_DAY_TABLE), after)
 
 
 def test_incremental_gold_equals_full_rebuild(spark, sf001, lake):
@@ -107,6 +116,22 @@ def test_incremental_gold_equals_full_rebuild(spark, sf001, lake):
     assert_same_rows(gold, loads.INCREMENTAL_GOLD_SQL, sf001)
 
 
+def test_gold_follows_silver_loads_in_between(spark, sf0001, lake, scratch_dir):
+    data_dir = scratch_dir + "/data"
+    for name in ("risk_silver_prior", "ingest_runs", "risk_landing"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{data_dir}/{name}.parquet")
+    loads.incremental_gold_refresh(spark, data_dir, lakehouse=lake)
+    # Made-up delivery after that refresh: new transactions, and known ones with another amount.
+    landed = spark.read.parquet(f"{sf0001}/risk_landing.parquet").filter("TransactionID IS NOT NULL").limit(60)
+    later = landed.withColumn("LandedAt", F.lit(dt.datetime(2100, 1, 1))).withColumn("TransactionAmount", F.lit(7.0))
+    more = later.withColumn("TransactionID", F.col("TransactionID") + 10**9)
+    later.unionByName(more).write.mode("append").parquet(f"{data_dir}/risk_landing.parquet")
+    rows = loads.incremental_silver_load(spark, data_dir, lakehouse=lake).count()
+    gold = loads.incremental_gold_refresh(spark, data_dir, lakehouse=lake)
+    assert gold.agg(F.sum("TotalTransactionCount")).first()[0] == rows
+    assert_frames_equal(gold, group_by_time_status(lake.read("tbl_risk_transactions_silver")))
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_change_set_matches_sql(spark, which, request):
     data_dir = request.getfixturevalue(which)
@@ -128,7 +153,6 @@ def test_change_set_on_built_rows(spark):
 
 
 def test_chained_loads_on_one_lakehouse(spark, sf001, scratch_dir):
-    from txnrisk.operators.summarize import group_by_time_status
     lake = Lakehouse(spark, scratch_dir + "/risk")
     loads.incremental_silver_load(spark, sf001, lakehouse=lake)
     resumed = loads.resume_silver_after_stop(spark, sf001, lakehouse=lake)

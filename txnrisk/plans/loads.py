@@ -239,38 +239,60 @@ SELECT {q.utc_day('TransactionDate')} AS TxnDay, count(*) AS RowCount FROM risk_
 # ---------------------------------------------------------------------------------------
 # Incremental gold
 
-def refresh_gold_groups(lh: Lakehouse, silver_before: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """Refresh gold after silver rows of ``changed_ids`` changed: only the (TransactionDate,
-    Status) groups those rows belonged to before or belong to now are recomputed; groups
-    left empty disappear; other gold rows are kept as they are."""
-    silver_now = lh.read(SILVER_TABLE)
-    keys = ["TransactionDate", "Status"]
-    touched = silver_before.join(changed_ids, "TransactionID", "left_semi").select(keys) \
-        .unionByName(silver_now.join(changed_ids, "TransactionID", "left_semi").select(keys)).distinct()
-    null_safe = [F.col(f"t.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys]
-    cond = null_safe[0] & null_safe[1]
-    fresh = group_by_time_status(silver_now.alias("g").join(touched.alias("t"), cond, "left_semi"))
-    gold = lh.read(GOLD_TABLE)
-    kept = gold.alias("g").join(touched.alias("t"), cond, "left_anti")
-    return lh.overwrite_table(kept.unionByName(fresh), GOLD_TABLE)
+# One row: the gold version last written here and the silver version it was built from.
+GOLD_SOURCE_TABLE = "gold_source_version"
+
+GOLD_KEYS = ["TransactionDate", "Status"]
+
+
+def _silver_behind_gold(lh: Lakehouse) -> str | None:
+    """Location of the silver version that the present gold was built from, or None when
+    that is unknown: gold is missing, or was last written by something else."""
+    if not (lh.exists(GOLD_TABLE) and lh.exists(GOLD_SOURCE_TABLE)):
+        return None
+    source = lh.read(GOLD_SOURCE_TABLE).first()
+    return source["SilverVersion"] if source["GoldVersion"] == lh.location(GOLD_TABLE) else None
+
+
+def changed_groups(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The (TransactionDate, Status) groups whose rows differ between two silver versions in
+    any column that gold reads."""
+    read = [*GOLD_KEYS, "TransactionID", "TransactionAmount", "RiskScore"]
+    rows = before.select(*read, F.lit(-1).alias("_n")).unionByName(now.select(*read, F.lit(1).alias("_n")))
+    return rows.groupBy(*read).agg(F.sum("_n").alias("_n")).filter("_n <> 0").select(*GOLD_KEYS).distinct()
+
+
+def refresh_gold(lh: Lakehouse) -> DataFrame:
+    """Bring gold up to date with silver, however many loads came in between.
+
+    The silver version behind gold is compared with the present one, and only groups whose
+    rows differ are recomputed; groups left empty disappear. Where the version behind gold is
+    unknown, gold is rebuilt whole. That version's files must be kept until the refresh."""
+    built_from, version = _silver_behind_gold(lh), lh.location(SILVER_TABLE)
+    silver = lh.read_version(version)
+    if built_from is None:
+        gold = group_by_time_status(silver)
+    else:
+        touched = cut_lineage(changed_groups(lh.read_version(built_from), silver)).alias("t")
+        same = [F.col(f"t.{k}").eqNullSafe(F.col(f"g.{k}")) for k in GOLD_KEYS]
+        fresh = group_by_time_status(silver.alias("g").join(touched, same, "left_semi"))
+        gold = lh.read(GOLD_TABLE).alias("g").join(touched, same, "left_anti").unionByName(fresh)
+    written = lh.overwrite_table(gold, GOLD_TABLE)
+    source = lh.spark.createDataFrame([(lh.location(GOLD_TABLE), version)], "GoldVersion string, SilverVersion string")
+    lh.overwrite_table(source, GOLD_SOURCE_TABLE)
+    return written
 
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None,
                              at: dt.datetime | None = None) -> DataFrame:
-    """After an incremental silver load, refresh gold by recomputing only the groups the
-    new rows touch; the result equals a full rebuild of gold from the new silver."""
+    """Load newly landed rows into silver, then refresh gold by recomputing only the groups
+    that changed since gold was last built; the result equals a full rebuild of gold."""
     lh = job_lakehouse(spark, "incremental_gold_refresh", lakehouse)
     _seed_silver(lh, spark, data_dir)
-    _seed_run_log(lh, spark, data_dir)
     if not lh.exists(GOLD_TABLE):
-        lh.overwrite_table(group_by_time_status(lh.read(SILVER_TABLE)), GOLD_TABLE)
-    before = spark.read.parquet(lh.location(SILVER_TABLE))
-    watermark = silver_watermark(lh.read(RUN_LOG_TABLE))
-    landing = tables.landing(spark, data_dir)
-    new = landing if watermark is None else landing.filter(F.col("LandedAt") > F.lit(watermark))
-    changed = new.filter(F.col("TransactionID").isNotNull()).select("TransactionID").distinct()
-    load_files(lh, new, at or run_time())
-    return refresh_gold_groups(lh, before, changed)
+        refresh_gold(lh)
+    incremental_silver_load(spark, data_dir, lakehouse=lh, at=at)
+    return refresh_gold(lh)
 
 
 INCREMENTAL_GOLD_SQL = f"""

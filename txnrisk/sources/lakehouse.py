@@ -75,11 +75,13 @@ def check_schema(expected: StructType, actual: StructType, table: str) -> None:
 
 
 class Lakehouse:
-    """A root folder and a catalog database holding the pipeline's tables."""
+    """A root folder and a catalog database holding the pipeline's tables, all written and
+    read in ``table_format`` (any file format that the session knows)."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None,
-                 attach_existing: bool = True):
+                 attach_existing: bool = True, table_format: str = "parquet"):
         self.spark = spark
+        self.table_format = table_format
         self.root = root.rstrip("/")
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]
         self.database = database or f"txnrisk_{digest}"
@@ -113,11 +115,18 @@ class Lakehouse:
             for version in versions:
                 location = self.path("tables", name, version)
                 if any(f == "_SUCCESS" for f, _ in self._list(location)):
-                    self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{location}'")
+                    self._register(name, location)
                     found.append(name)
                     break
         return found
 
+    def _register(self, name: str, location: str, columns: str = "", partitioning: str = "") -> None:
+        """Create the catalog table over files already written, with the partitions found there."""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING {self.table_format} {partitioning} "
+                       f"LOCATION '{location}'")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(f"{self.database}.{name}")):
+            self.spark.catalog.recoverPartitions(f"{self.database}.{name}")
+
     # -- names and paths -------------------------------------------------------------
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -136,6 +145,10 @@ class Lakehouse:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
         return rows.filter("col_name = 'Location'").first()["data_type"]
 
+    def read_version(self, location: str) -> DataFrame:
+        """The rows of one version folder, whatever the table points at later."""
+        return self.spark.read.format(self.table_format).load(location)
+
     def _new_version_path(self, name: str) -> str:
         millis = int(time.time() * 1000)
         return self.path("tables", name, f"v-{millis:013d}-{uuid.uuid4().hex[:8]}")
@@ -146,7 +159,6 @@ class Lakehouse:
         df: DataFrame,
         name: str,
         check: bool = True,
-        fmt: str = "parquet",
     ) -> DataFrame:
         """Replace the table's rows with ``df``; create the table if it does not exist.
 
@@ -159,12 +171,12 @@ class Lakehouse:
         if existed and check:
             check_schema(self.read(name).schema, df.schema, table)
         version = self._new_version_path(name)
-        df.write.format(fmt).mode("errorifexists").save(version)
+        df.write.format(self.table_format).mode("errorifexists").save(version)
         if existed:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:
-            self.spark.sql(f"CREATE TABLE {table} USING {fmt} LOCATION '{version}'")
+            self._register(name, version)
         return self.read(name)
 
     def merge_into(self, source: DataFrame, name: str, key="TransactionID",
@@ -201,23 +213,23 @@ class Lakehouse:
 
     # -- partitioned tables ------------------------------------------------------------
     def create_partitioned(
-        self, df: DataFrame, name: str, partition_by: list[str], fmt: str = "parquet",
-        max_records_per_file: int = 5_000_000,
+        self, df: DataFrame, name: str, partition_by: list[str], max_records_per_file: int = 5_000_000,
     ) -> DataFrame:
-        """Write ``df`` as a table with one folder per value of ``partition_by``.
+        """Write ``df`` as a table with one folder per value of ``partition_by``, replacing the
+        table of that name once all files are written.
 
-        A null partition value gets a folder of its own and reads back as null. Every task
-        writes its own rows into the folders they belong to (sorted by partition value, so
-        it keeps one file open at a time); no partition value is gathered into one task,
-        and files are capped at ``max_records_per_file`` rows.
+        A null partition value gets a folder of its own and reads back as null. Rows are
+        rebalanced by partition value: a small value is written by one task into one file, a
+        large one is split over several tasks. Files hold at most ``max_records_per_file`` rows.
         """
-        table = self.qualified(name)
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {table}")
         location = self._new_version_path(name)
-        (df.sortWithinPartitions(*partition_by).write.format(fmt).partitionBy(*partition_by)
-         .option("path", location).option("maxRecordsPerFile", max_records_per_file)
-         .mode("errorifexists").saveAsTable(table))
+        (df.hint("rebalance", *partition_by).write.format(self.table_format).partitionBy(*partition_by)
+         .option("maxRecordsPerFile", max_records_per_file).mode("errorifexists").save(location))
+        if self.exists(name):
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        keys = ", ".join(f"`{key}`" for key in partition_by)
+        self._register(name, location, f"({columns})", f"PARTITIONED BY ({keys})")
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
