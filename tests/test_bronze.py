@@ -32,7 +32,8 @@ def test_round_trip_keeps_odd_text(spark, scratch_dir):
     # Made-up rows for the test: empty vs null text, quotes, commas, line breaks, NaN.
     rows = [(1, None, None, float("nan"), "", " Approved ", 'f,"x".csv', dt.datetime(2026, 3, 1, 0, 0, 0, 1, UTC)),
             (2, 3, -0.0, float("inf"), None, "a\nb", "日本", None),
-            (2, 3, -0.0, float("inf"), None, "a\nb", "日本", None)]
+            (2, 3, -0.0, float("inf"), None, "a\nb", "日本", None),
+            (4, 3, 0.5, 1.0, "\u0001", "\u0001", "x", None)]
     df = spark.createDataFrame(rows, LANDING)
     write_landing_csv(df, scratch_dir + "/csv")
     assert_frames_equal(read_landing_csv(spark, scratch_dir + "/csv", LANDING), df)
@@ -48,6 +49,22 @@ def test_reordered_header_fails(spark, scratch_dir):
         read_landing_csv(spark, path, BRONZE).collect()
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_imperfect_lines_are_kept_and_reported(spark, scratch_dir, multi_line):
+    path = scratch_dir + "/imperfect"
+    os.makedirs(path)
+    # Made-up lines for the test: sound, short, and with an unreadable amount.
+    lines = ["1,50001,0.1,10.0,2026-03-01,Approved", "2,50001,0.1", "3,50001,0.1,ten,2026-03-01,Pending"]
+    with open(path + "/part-0.csv", "w") as f:
+        f.write("\n".join([",".join(BRONZE.fieldNames()), *lines]) + "\n")
+    rows = read_landing_csv(spark, path, BRONZE, faults="Faults", multi_line=multi_line).orderBy("TransactionID").collect()
+    assert [r["Faults"] for r in rows] == [None, *lines[1:]]
+    assert rows[1][:6] == (2, 50001, 0.1, None, None, None)
+    assert rows[2][:6] == (3, 50001, 0.1, None, "2026-03-01", "Pending")
+    silver = bronze.build_silver(spark, path, Lakehouse(spark, scratch_dir + "/lake", table_format="orc"))
+    assert silver.count() == 3
+
+
 def test_infer_schema_reports_every_column(spark, sf0001, scratch_dir):
     out = bronze.infer_landing_schema(spark, sf0001, lakehouse=Lakehouse(spark, scratch_dir + "/lake"))
     rows = {r["ColumnName"]: r for r in out.collect()}
