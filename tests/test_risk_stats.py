@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_connection
 from txnrisk.plans import risk_stats as r
@@ -32,6 +33,26 @@ def test_consistency_check_passes(spark, odd):
     assert rows["rows"]["Expected"] == n
 
 
+def test_consistency_check_on_built_rows(spark):
+    nan = float("nan")
+    silver = spark.createDataFrame([("A", 0.125), ("B", nan), ("C", None)], "Status string, TransactionAmount double") \
+        .withColumn("TransactionDate", F.lit(None).cast("timestamp"))
+    gold = r.group_totals(silver)
+    rows = {row["CheckName"]: tuple(row)[1:] for row in r.compare_totals(silver, gold).collect()}
+    assert rows["amount"] == (0.13, 0.13, True) and rows["null_amount_groups"] == (1.0, 1.0, True)
+    incomplete = gold.filter("Status <> 'A'")
+    failed = {row["CheckName"] for row in r.compare_totals(silver, incomplete, fail=False).collect() if not row["Passed"]}
+    assert failed == {"rows", "groups", "amount"}
+    with pytest.raises(r.ConsistencyError):
+        r.compare_totals(silver, incomplete)
+
+
+def test_merged_mean_is_rounded_once(spark):
+    from txnrisk.operators.summarize import merged_mean_score, partial_measures
+    rows = spark.createDataFrame([(1, 1.0, 0.1234497)], "TransactionID long, TransactionAmount double, RiskScore double")
+    assert partial_measures(rows, ["TransactionID"]).agg(merged_mean_score()).first()[0] == 0.1234
+
+
 @pytest.mark.parametrize("which", ["sf0001", "sf001", "odd"])
 def test_approx_distinct_within_bounds(spark, which, request):
     data_dir = request.getfixturevalue(which)
@@ -52,7 +73,6 @@ def test_approx_distinct_within_bounds(spark, which, request):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_approx_quantiles_rank_error(spark, which, request):
     data_dir = request.getfixturevalue(which)
-    from pyspark.sql import functions as F
     from txnrisk.functions import known_status
     df = spark.read.parquet(f"{data_dir}/risk_silver_prior.parquet").withColumn("Status", known_status("Status"))
     values = {}
@@ -102,7 +122,6 @@ def _clip(values, sigmas=3.0):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_sigma_clip_matches_brute_force(spark, which, request):
     data_dir = request.getfixturevalue(which)
-    from pyspark.sql import functions as F
     from txnrisk.functions import known_status
     df = spark.read.parquet(f"{data_dir}/risk_silver_prior.parquet").withColumn("Status", known_status("Status"))
     values = {}

@@ -90,9 +90,9 @@ def merged_amount(scale: int = 2) -> Column:
 
 def merged_mean_score(scale: int = 4) -> Column:
     """Aggregate over partial rows: exact mean score, rounded; NaN if any part had NaN."""
-    from txnrisk.functions.measures import MEAN_DECIMAL, NAN
+    from txnrisk.functions.measures import NAN
     scored = F.sum("_scored")
-    mean = (F.sum("_score") / scored.cast(MEAN_DECIMAL))
+    mean = F.sum("_score") / scored.cast("decimal(20,0)")  # without decimals here, the quotient keeps 18
     return F.when(F.max("_score_nan"), F.lit(NAN)).otherwise(
         F.when(scored > 0, round_measure(mean, scale)))
 

@@ -9,7 +9,6 @@ from txnrisk.functions import known_status, parse_transaction_date, status_key,
 from txnrisk.functions.dates import MICROS_PER_DAY, hours_between
 from txnrisk.operators.dedup import count_copies, latest_versions
 from txnrisk.plans import sql_fragments as q
-from txnrisk.operators.lookup import small_lookup
 from txnrisk.schemas import BRONZE_HEADER, LANDING
 from txnrisk.sources import tables
 
@@ -277,8 +276,8 @@ def normalize_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
     surrounding spaces ignored, a space read as an underscore), with its row count."""
     counts = tables.landing(spark, data_dir).groupBy(F.col("Status").alias("RawStatus")).agg(
         F.count(F.lit(1)).alias("RowCount"))
-    codes = small_lookup(tables.status_codes(spark, data_dir).select(
-        F.upper("Status").alias("_key"), F.col("Status").alias("CanonicalStatus")))
+    codes = tables.status_codes(spark, data_dir).select(
+        F.upper("Status").alias("_key"), F.col("Status").alias("CanonicalStatus"))
     joined = counts.join(codes, on=status_key("RawStatus") == codes["_key"], how="left")
     return joined.select("RawStatus", "CanonicalStatus", "RowCount")
 

@@ -4,17 +4,17 @@ for very large data, sampling, outliers and drift."""
 from __future__ import annotations
 
 import math
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, BooleanType
 
 from txnrisk.functions import known_status, score_band, utc_day
-from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
+from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal, has_nan
 from txnrisk.functions.random import hash_uniform
 from txnrisk.operators.quantiles import approx_quantiles
 from txnrisk.plans import sql_fragments as q
-from txnrisk.operators.lookup import small_lookup
 from txnrisk.sources.lakehouse import cut_lineage
 from txnrisk.sources import tables
 
@@ -41,9 +41,20 @@ def gold_consistency_check(spark: SparkSession, data_dir: str, fail: bool = True
     scalars; the four checks are assembled from those. With ``fail`` a check that does not
     pass raises :class:`ConsistencyError` after the figures are computed."""
     silver = tables.silver_prior(spark, data_dir)
-    amount = F.col("TransactionAmount")
-    gold = silver.groupBy("TransactionDate", "Status").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum_decimal("TransactionAmount").alias("s"))
+    return compare_totals(silver, group_totals(silver), fail)
+
+
+def group_totals(silver: DataFrame) -> DataFrame:
+    """Per gold group: rows (n), the unrounded total amount (s) and whether any amount is NaN."""
+    return silver.groupBy("TransactionDate", "Status").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum_decimal("TransactionAmount").alias("s"),
+        has_nan("TransactionAmount").alias("nan"))
+
+
+def compare_totals(silver: DataFrame, gold: DataFrame, fail: bool = True) -> DataFrame:
+    """One row per check of ``gold`` (as ``group_totals`` gives it) against ``silver``. A group
+    with a NaN amount has a NaN total, not a null one; NaN amounts are left out of the sums."""
+    spark, amount = silver.sparkSession, F.col("TransactionAmount")
     s = silver.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("TransactionDate", "Status")).alias("groups"),
@@ -52,11 +63,11 @@ def gold_consistency_check(spark: SparkSession, data_dir: str, fail: bool = True
     null_groups = silver.groupBy("TransactionDate", "Status").agg(F.count(amount).alias("k")).filter("k = 0").count()
     g = gold.agg(
         F.sum("n").alias("rows"), F.count(F.lit(1)).alias("groups"),
-        F.sum("s").alias("amount"), F.count(F.when(F.col("s").isNull(), 1)).alias("null_groups"),
+        F.sum("s").alias("amount"), F.count(F.when(F.col("s").isNull() & ~F.col("nan"), 1)).alias("null_groups"),
     ).first()
 
     def money(v):
-        return None if v is None else float(round(v, 2))
+        return None if v is None else float(v.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     checks = [
         ("rows", float(s["rows"]), float(g["rows"] or 0)),
@@ -146,16 +157,15 @@ def amount_anomaly_zscore(spark: SparkSession, data_dir: str, min_rows: int = 10
     """Transactions whose amount lies more than ``threshold`` population standard
     deviations from their own customer's mean (customers with at least ``min_rows``).
 
-    Per-customer statistics are a map-side-combined aggregate; joining them back is
-    broadcast when their checked row count is small and otherwise a shuffle join whose
-    skewed partitions adaptive execution splits."""
+    Per-customer statistics are aggregated once and stored. Spark broadcasts them when they
+    are small; otherwise adaptive execution can split a busy customer's rows in the join."""
     amount = F.col("TransactionAmount")
     rows = tables.silver_prior(spark, data_dir).filter(
         F.col("CustomerID").isNotNull() & amount.isNotNull() & ~F.isnan(amount))
     stats = rows.groupBy("CustomerID").agg(
         F.count(F.lit(1)).alias("_n"), F.avg(amount).alias("Mean"), F.stddev_pop(amount).alias("Std"),
     ).filter((F.col("_n") >= min_rows) & (F.col("Std") > 0)).drop("_n")
-    joined = rows.join(small_lookup(stats), on="CustomerID", how="inner")
+    joined = rows.join(cut_lineage(stats), on="CustomerID", how="inner")
     z = (amount - F.col("Mean")) / F.col("Std")
     return joined.select("TransactionID", "CustomerID", "TransactionAmount", "Mean", "Std",
                          z.alias("ZScore")).filter(F.abs("ZScore") > threshold)
@@ -171,8 +181,7 @@ FROM r JOIN s USING (CustomerID) WHERE abs((TransactionAmount - Mean) / Std) > 3
 """
 
 
-def iterative_sigma_clip_amounts(spark: SparkSession, data_dir: str, sigmas: float = 3.0,
-                                 max_rounds: int = 1000) -> DataFrame:
+def iterative_sigma_clip_amounts(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
     """Robust typical amount per status: repeatedly drop amounts more than ``sigmas``
     population standard deviations from the mean of those kept, until a round drops none.
 
@@ -186,24 +195,18 @@ def iterative_sigma_clip_amounts(spark: SparkSession, data_dir: str, sigmas: flo
                 .groupBy("Status", "TransactionAmount").agg(F.count(F.lit(1)).alias("n")))
     values = cut_lineage(values)
     x = F.col("TransactionAmount").try_cast(SUM_DECIMAL)
-    # Per status: the (mean, half-width) of every round so far; a value is kept while it
-    # lies within all of them.
-    clips: dict = {g: [] for g in groups}
+    # Per status, the lowest and highest amount still kept: the tightest bounds of all rounds.
+    bounds = {g: (-math.inf, math.inf) for g in groups}
     state = {g: {"rounds": 0, "done": False, "initial": 0, "kept": 0, "mean": None, "std": None} for g in groups}
 
     def kept_values():
         cond = None
-        for g, bounds in clips.items():
-            term = F.col("Status").isNull() if g is None else (F.col("Status") == g)
-            for mean, width in bounds:
-                term = term & (F.abs(F.col("TransactionAmount") - F.lit(mean)) <= F.lit(width))
+        for g, (low, high) in bounds.items():
+            term = F.col("Status").eqNullSafe(F.lit(g)) & amount.between(low, high)
             cond = term if cond is None else (cond | term)
         return values.filter(cond if cond is not None else F.lit(False))
 
-    for _ in range(max_rounds):
-        active = [g for g in groups if not state[g]["done"]]
-        if not active:
-            break
+    while active := [g for g in groups if not state[g]["done"]]:
         stats = kept_values().groupBy("Status").agg(
             F.sum("n").alias("k"), F.sum(x * F.col("n")).alias("s1"),
             F.sum(x * x * F.col("n")).alias("s2")).collect()
@@ -225,7 +228,8 @@ def iterative_sigma_clip_amounts(spark: SparkSession, data_dir: str, sigmas: flo
             var = max(r["s2"] / k - mean * mean, 0)
             std = math.sqrt(float(var))
             st.update(rounds=st["rounds"] + 1, kept=k, mean=float(mean), std=std)
-            clips[g].append((float(mean), sigmas * std))
+            low, high = bounds[g]
+            bounds[g] = max(low, float(mean) - sigmas * std), min(high, float(mean) + sigmas * std)
     rows = [(g, st["initial"], st["kept"], st["rounds"], st["mean"], st["std"]) for g, st in state.items()]
     schema = "Status string, InitialCount bigint, KeptCount bigint, Iterations int, ClippedMean double, ClippedStd double"
     return spark.createDataFrame(rows, schema)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import status_key
 from txnrisk.operators.dedup import keep_max
-from txnrisk.operators.lookup import small_lookup
 from txnrisk.schemas import STATUS_UPDATES
 from txnrisk.sources.lakehouse import Lakehouse
 from txnrisk.streaming.sinks import exactly_once, run_until_caught_up, start
@@ -40,7 +39,7 @@ def stream_status_updates_upsert(spark: SparkSession, source: str, status_codes:
     an underscore, matching a known code), picks the winner per transaction, and upserts
     it only where it beats the stored one, so older messages never overwrite newer ones."""
     out = CURRENT_STATUS_TABLE
-    codes = small_lookup(status_codes.select(F.upper("Status").alias("_key"), F.col("Status").alias("_code")))
+    codes = status_codes.select(F.upper("Status").alias("_key"), F.col("Status").alias("_code"))
     updates = status_update_stream(spark, source, files_per_batch)
     recognised = updates.join(codes, status_key("Status") == codes["_key"], "inner").select(
         "TransactionID", F.col("_code").alias("CurrentStatus"), F.col("UpdatedAt").alias("StatusUpdatedAt"),
