@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from txnrisk.plans import analytics as a
+from txnrisk.plans import gold
 
 CASES = [
     (a.gold_rollup_day_status, a.GOLD_ROLLUP_DAY_STATUS_SQL, 0.0),
@@ -24,6 +25,8 @@ CASES = [
     (a.sessionize_customer_activity, a.SESSIONIZE_CUSTOMER_ACTIVITY_SQL, 0.0),
     (a.top_transactions_per_day, a.TOP_TRANSACTIONS_PER_DAY_SQL, 0.0),
     (a.day_over_day_status_change, a.DAY_OVER_DAY_STATUS_CHANGE_SQL, 0.0),
+    (a.find_repeated_payments, a.REPEATED_PAYMENTS_SQL, 0.0),
+    (gold.gold_restatement_report, gold.GOLD_RESTATEMENT_SQL, 0.0),
 ]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import exact_mean, exact_sum, known_status, round_measure, score_band, utc_day
+from txnrisk.functions.dates import hours_between
 from txnrisk.functions.measures import SUM_DECIMAL, exact_sum_decimal
 from txnrisk.operators import sequences
 from txnrisk.operators.quantiles import nearest_rank_quantiles
@@ -31,6 +32,35 @@ def _rank_top(df: DataFrame, order, k: int, rank_name: str = "Rank") -> DataFram
     return top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+# ---------------------------------------------------------------------------------------
+# Repeated payments
+
+def find_repeated_payments(spark: SparkSession, data_dir: str, window_hours: int = 24) -> DataFrame:
+    """Payments probably taken twice: each transaction whose customer paid the same amount
+    under another ID at most ``window_hours`` earlier, with that earlier transaction.
+
+    Rows are dealt by customer and amount, which also spreads a busy customer."""
+    amount = F.col("TransactionAmount")
+    payments = _silver(spark, data_dir).filter(
+        F.col("CustomerID").isNotNull() & F.col("TransactionDate").isNotNull() & (amount > 0) & ~F.isnan(amount))
+    same = Window.partitionBy("CustomerID", "TransactionAmount").orderBy("TransactionDate", "TransactionID")
+    followed = payments.select(
+        "TransactionID", "CustomerID", "TransactionAmount", "TransactionDate",
+        F.lag("TransactionID").over(same).alias("PreviousID"), F.lag("TransactionDate").over(same).alias("PreviousDate"))
+    return followed.filter(hours_between("TransactionDate", "PreviousDate") <= window_hours)
+
+
+REPEATED_PAYMENTS_SQL = """
+SELECT * FROM (
+  SELECT TransactionID, CustomerID, TransactionAmount, TransactionDate,
+         lag(TransactionID) OVER same AS PreviousID, lag(TransactionDate) OVER same AS PreviousDate
+  FROM risk_silver_prior
+  WHERE CustomerID IS NOT NULL AND TransactionDate IS NOT NULL AND TransactionAmount > 0 AND NOT isnan(TransactionAmount)
+  WINDOW same AS (PARTITION BY CustomerID, TransactionAmount ORDER BY TransactionDate, TransactionID))
+WHERE epoch_us(TransactionDate) - epoch_us(PreviousDate) <= 24 * 3600000000
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Gold variants
 
