@@ -20,8 +20,8 @@ def boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.keep_one_of_each(docs)
+    """Keep one document of each group that shares at least 80 % of its five-word shingles."""
+    return near_dedup.keep_one_of_each(docs, width=5, percent=80)
 
 
 def repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 import tokenizers
 
+import corpus_pipeline
 from txnrisk.llm import (byte_bpe, exact_dedup, host_reputation, line_dedup, near_dedup, packing, quality_ranking,
                          quality_rules, repeated_passages, run_index, token_counts)
+from txnrisk.llm.shingles import MinHash, band_hashes, odd_sketch
 from txnrisk.llm.vocabularies import tokenizer_file
 
 WORDS = "amber birch cedar delta ember fjord grove haven inlet jetty knoll larch".split()
@@ -53,6 +55,24 @@ def test_near_duplicates(docs, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_the_pipeline(spark):
+    copy = f"{BASE} {' '.join(f'new{i}' for i in range(40))}"  # 196 of 236 five-word shingles are in both
+    table = spark.createDataFrame([(1, BASE), (2, copy), (3, prose(5, 200))], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table, "").collect()} == {1, 3}
+
+
+@pytest.mark.parametrize("percent", [70, 80, 85])
+def test_pairs_just_similar_enough_become_candidates(percent):
+    rng = np.random.default_rng(7)
+    bands, sketch = MinHash(near_dedup.bands_for(percent) * near_dedup.ROWS), MinHash(near_dedup.SKETCH_SAMPLES, seed=2)
+    for _ in range(100):
+        union, own = rng.integers(0, 1 << 64, 200, np.uint64), 100 - percent
+        a, b = np.sort(union[own:]), np.sort(union[:-own])
+        assert set(band_hashes(bands.samples(a), near_dedup.ROWS)) & set(band_hashes(bands.samples(b), near_dedup.ROWS))
+        differing = odd_sketch(sketch.samples(a), near_dedup.SKETCH_BITS) ^ odd_sketch(sketch.samples(b), near_dedup.SKETCH_BITS)
+        assert np.unpackbits(differing.view(np.uint8)).sum() <= near_dedup.most_differing_bits(percent)
+
+
 def test_token_counts_match_the_library(docs):
     import sentencepiece
 

@@ -12,6 +12,7 @@ those are compared further, so no link that matters is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,24 +29,38 @@ from txnrisk.llm.vocabularies import once_per_process
 SHINGLE_WORDS = 3
 MIN_SIMILARITY_PERCENT = 85
 
-# At a similarity of 0.85 a pair shares none of the 25 bands in 4 of 10 million cases. Its
-# sketches of 1000 samples then differ in 266 bits on average, with a deviation of 21.
-BANDS, ROWS = 25, 5
+ROWS = 5
 SKETCH_SAMPLES, SKETCH_BITS = 1000, 2048
-MOST_DIFFERING_BITS = 370
+# Chance that a pair just similar enough shares no band.
+MISSED = 5e-7
+
+
+def bands_for(percent: int) -> int:
+    """Bands of ROWS samples that leave at most MISSED of the pairs with a similarity of
+    ``percent`` % without a common one."""
+    apart = 1 - (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED) / math.log(max(apart, MISSED)))
+
+
+def most_differing_bits(percent: int) -> int:
+    """Bits in which the sketches of a pair with a similarity of ``percent`` % differ when seven
+    standard deviations more samples differ than on average."""
+    similarity = percent / 100
+    samples = SKETCH_SAMPLES * (1 - similarity) + 7 * math.sqrt(SKETCH_SAMPLES * similarity * (1 - similarity))
+    return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-4 * samples / SKETCH_BITS)))
 
 
 def set_key(hashes: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(hashes.tobytes())
 
 
-def banded_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, number of shingles, key of the shingle set and its bands. Texts without words
+def banded_sets(docs: DataFrame, width: int, bands: int) -> DataFrame:
+    """doc_id, number of shingles, key of the shingle set and its ``bands`` bands. Texts without words
     have no key and no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = once_per_process(("shingles", width), lambda: Shingler(width))
-        minhash = MinHash(BANDS * ROWS)
+        minhash = MinHash(bands * ROWS)
         for batch in batches:
             sets = [shingler.hashes(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_pydict({
@@ -82,7 +97,7 @@ def _may_be_similar(percent: int) -> Column:
     differing = F.lit(0)
     for c in SKETCH_COLUMNS:
         differing = differing + F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b")))
-    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (differing <= MOST_DIFFERING_BITS)
+    return (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (differing <= most_differing_bits(percent))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -103,7 +118,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     component_id is null and the rows are kept. Rows repeating a kept doc_id are kept. Other
     columns are ignored.
     """
-    rows = stored(banded_sets(docs, width))
+    rows = stored(banded_sets(docs, width, bands_for(percent)))
     classes = stored(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
 
     banded = classes.select("key", F.explode("bands").alias("band"))
@@ -149,9 +164,9 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns; of rows
     repeating a doc_id, one stays. Rows without doc_id stay where their group has no other."""
-    groups = stored(near_duplicates(docs))
+    groups = stored(near_duplicates(docs, width, percent))
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped"]), "left_anti").dropDuplicates(["doc_id"])
