@@ -119,6 +119,14 @@ def test_boilerplate_lines(spark):
     assert found[4] == prose(4, 8) and found[30] == "menu" and found[31] is None and len(found) == 32
 
 
+def test_boilerplate_of_small_and_large_hosts(spark):
+    rows = [(host * 1000 + i, ("menu\n" if i % 5 < 4 else "") + prose(host * 1000 + i, 30), f"host{host}") for host, pages in enumerate((6, 60, 600)) for i in range(pages)]
+    rows += [(9000 + i, f"once\n{prose(9000 + i, 30)}", f"single{i}") for i in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = [r["text"] for r in line_dedup.drop_boilerplate(table).collect()]
+    assert not any(text.startswith("menu") for text in texts) and sum(text.startswith("once") for text in texts) == 3
+
+
 def test_quality_rules(docs, no_docs):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
     assert found[0]["kept"] and not any(found[i]["kept"] for i in (3, 4, 5, 6))

@@ -1,28 +1,41 @@
 """Removing boilerplate lines by how common they are on their own site.
 
-A menu or footer stands on a large share of a site's pages, ordinary text does not. Each line's
-pages are divided by the pages of its host, so large and small sites are held to one measure.
+A menu or footer stands on a large share of a site's pages, ordinary text does not. A line goes
+when a lower confidence bound on its share of its host's pages exceeds a limit, so large and small
+sites are held to one measure.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.tables import let, read_table, stored
 
 MAX_SHARE = 0.02
-LEAST_PAGES = 10
+# Chance that a line is taken for boilerplate although its true share is only the limit.
+ERROR = 0.025
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE,
-                      least_pages: int = LEAST_PAGES) -> DataFrame:
-    """Per host, the hashes of lines that stand on more than ``max_share`` of its pages and on
-    ``least_pages`` or more.
+def _surely_above(max_share: float, n: Column, pages: Column) -> Column:
+    """Whether a line on ``n`` of ``pages`` pages has a true share above ``max_share``, by Chernoff's
+    bound. The page on which a line is first seen says nothing of its share and is left out."""
+    others, of = n - 1, pages - 1
+    without = of - others
+    # ln is null for 0, which leaves out lines of a single page.
+    evidence = others * (F.ln(others) - F.ln(of) - math.log(max_share)) + F.when(
+        without > 0, without * (F.ln(without) - F.ln(of) - math.log(1 - max_share))).otherwise(0)
+    return (others > max_share * of) & (evidence > -math.log(ERROR))
+
+
+def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE) -> DataFrame:
+    """Per host, the hashes of lines that surely stand on more than ``max_share`` of its pages.
 
     Pages of a host with the same text count once, so that a page is not taken for boilerplate
     because it was fetched often. A host has at most (mean lines a page / max_share) such lines.
@@ -32,9 +45,9 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float =
         F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line))).alias("lines"))
     lines = page.select("host", "page", F.explode("lines").alias("line")).distinct()
     totals = page.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
     return stored(
-        frequent.join(totals, "host").where(F.col("n") > max_share * F.col("pages"))
+        frequent.join(totals, "host").where(_surely_above(max_share, F.col("n"), F.col("pages")))
         .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
 
 
@@ -48,14 +61,13 @@ def _kept(text: Column, boilerplate: Column) -> Column:
     return F.filter(_lines(text), lambda line: ~F.array_contains(boilerplate, F.xxhash64(line)))
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE,
-                     least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE) -> DataFrame:
     """``docs`` with boilerplate lines taken out of column text; all rows and columns stay.
 
     Null texts stay null, texts that lose all their lines become empty, and column n_chars, if
     there is one, is counted anew. Rows without a host form one host. Blank lines stay.
     """
-    found = boilerplate_lines(docs, host, max_share, least_pages)
+    found = boilerplate_lines(docs, host, max_share)
     row, boilerplate = F.col("row"), F.col("boilerplate")
     text = F.when(row["text"].isNull() | boilerplate.isNull(), row["text"]).otherwise(
         F.array_join(_kept(row["text"], boilerplate), "\n"))
