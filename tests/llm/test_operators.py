@@ -127,6 +127,17 @@ def test_boilerplate_of_small_and_large_hosts(spark):
     assert not any(text.startswith("menu") for text in texts) and sum(text.startswith("once") for text in texts) == 3
 
 
+def test_near_copies_are_no_boilerplate(spark):
+    # Made-up pages: an article of ten lines, changed in one word at a time, among others with a menu.
+    article = [prose(i, 30) for i in range(10)]
+    copies = ["\n".join([*article[:i % 10], f"{article[i % 10]} change{i}", *article[i % 10 + 1:]]) for i in range(40)]
+    rows = [(i, text, host) for host in ("mixed", "copies") for i, text in enumerate(copies)]
+    rows += [(100 + i, f"menu\n{prose(100 + i, 60)}", "mixed") for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = [r["text"] for r in line_dedup.drop_boilerplate(table).collect()]
+    assert sorted(texts) == sorted([*copies, *copies, *(prose(100 + i, 60) for i in range(60))])
+
+
 def test_quality_rules(docs, no_docs):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
     assert found[0]["kept"] and not any(found[i]["kept"] for i in (3, 4, 5, 6))

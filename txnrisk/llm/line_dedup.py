@@ -3,20 +3,36 @@
 A menu or footer stands on a large share of a site's pages, ordinary text does not. A line goes
 when a lower confidence bound on its share of its host's pages exceeds a limit, so large and small
 sites are held to one measure.
+
+Near copies of a page share nearly all lines without any being boilerplate, so a group of them
+counts as about one page: each page weighs one divided by the number of pages like it. That number
+comes from bands of MinHash samples. A band's frequency on the host tells how many pages have it,
+and near copies have most of their bands in common.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.llm.shingles import MinHash, Shingler, band_hashes
 from txnrisk.llm.tables import let, read_table, stored
+from txnrisk.llm.vocabularies import once_per_process
+
+# Common short lines of ordinary text stand on somewhat less of a site's pages.
+MAX_SHARE = 0.04
+# Standard deviations by which a line must exceed the limit; luck does that in 2.5 % of cases.
+DEVIATIONS = 1.96
 
-MAX_SHARE = 0.02
-# Chance that a line is taken for boilerplate although its true share is only the limit.
-ERROR = 0.025
+SHINGLE_WORDS = 5
+BANDS, ROWS = 64, 3
+# Pages with a similarity of 0.7 have this many bands in common on average. Near copies, from 0.8
+# on, hardly ever have fewer.
+COMMON_BANDS = math.ceil(BANDS * 0.7 ** ROWS)
 
 
 def _lines(text: Column) -> Column:
@@ -24,28 +40,52 @@ def _lines(text: Column) -> Column:
 
 
 def _surely_above(max_share: float, n: Column, pages: Column) -> Column:
-    """Whether a line on ``n`` of ``pages`` pages has a true share above ``max_share``, by Chernoff's
-    bound. The page on which a line is first seen says nothing of its share and is left out."""
-    others, of = n - 1, pages - 1
+    """Whether a line on ``n`` of ``pages`` pages has a true share above ``max_share``, by the
+    likelihood ratio. The page on which a line is first seen says nothing of its share and is left
+    out; half a page more corrects for counts being whole numbers."""
+    others, of = n - 1.5, pages - 1
     without = of - others
-    # ln is null for 0, which leaves out lines of a single page.
+    # ln is null up to 0, which leaves out lines of a single page.
     evidence = others * (F.ln(others) - F.ln(of) - math.log(max_share)) + F.when(
         without > 0, without * (F.ln(without) - F.ln(of) - math.log(1 - max_share))).otherwise(0)
-    return (others > max_share * of) & (evidence > -math.log(ERROR))
+    return (others > max_share * of) & (evidence > DEVIATIONS ** 2 / 2)
+
+
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shingler = once_per_process(("shingles", SHINGLE_WORDS), lambda: Shingler(SHINGLE_WORDS))
+    minhash = MinHash(BANDS * ROWS)
+    for batch in batches:
+        sets = [shingler.hashes(text.as_py()) for text in batch["text"]]
+        bands = [band_hashes(minhash.samples(hashes), ROWS) if len(hashes) else [] for hashes in sets]
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["page"], batch["lines"], pa.array(bands, pa.list_(pa.int64()))],
+                                         ["host", "page", "lines", "bands"])
+
+
+def weighted_pages(docs: DataFrame, host: str = "source") -> DataFrame:
+    """host, lines (hashes of the distinct ones that are not blank) and weight of every different
+    page of a host. The weights of a group of near copies add up to about one."""
+    lines = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
+    page = docs.select(F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"), F.xxhash64("text").alias("page"), lines.alias("lines"), "text")
+    pages = stored(page.mapInArrow(_banded, "host long, page long, lines array<long>, bands array<long>").dropDuplicates(["host", "page"]))
+
+    bands = pages.select("host", "page", F.explode("bands").alias("band"))
+    shared = stored(bands.groupBy("host", "band").agg(F.count("*").alias("n")).where("n > 1"))
+    alike = bands.join(shared, ["host", "band"]).groupBy("host", "page").agg(F.sort_array(F.collect_list("n"), asc=False).alias("n")).where(
+        F.size("n") >= COMMON_BANDS).select("host", "page", F.col("n")[COMMON_BANDS - 1].alias("alike"))
+    return stored(pages.drop("bands").join(alike, ["host", "page"], "left").select("host", "lines", (1 / F.coalesce("alike", F.lit(1))).alias("weight")))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE) -> DataFrame:
     """Per host, the hashes of lines that surely stand on more than ``max_share`` of its pages.
 
-    Pages of a host with the same text count once, so that a page is not taken for boilerplate
-    because it was fetched often. A host has at most (mean lines a page / max_share) such lines.
+    Pages of a host with the same text, and near copies, count once, so that a text is not taken
+    for boilerplate because it was fetched or changed often. A host has at most (mean lines a
+    page / max_share) such lines.
     """
-    page = docs.select(
-        F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"), F.xxhash64("text").alias("page"),
-        F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line))).alias("lines"))
-    lines = page.select("host", "page", F.explode("lines").alias("line")).distinct()
-    totals = page.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where("n > 1")
+    pages = weighted_pages(docs, host)
+    totals = pages.groupBy("host").agg(F.sum("weight").alias("pages"))
+    lines = pages.select("host", "weight", F.explode("lines").alias("line"))
+    frequent = lines.groupBy("host", "line").agg(F.sum("weight").alias("n")).where("n > 1")
     return stored(
         frequent.join(totals, "host").where(_surely_above(max_share, F.col("n"), F.col("pages")))
         .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
