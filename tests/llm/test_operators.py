@@ -61,6 +61,13 @@ def test_near_duplicates_of_the_pipeline(spark):
     assert {r["doc_id"] for r in corpus_pipeline.near_duplicates(spark, table, "").collect()} == {1, 3}
 
 
+def test_rows_without_doc_id_are_told_apart_by_text(spark):
+    rows = [(1, BASE), (None, BASE + " knoll"), (None, prose(5, 200)), (None, prose(6, 200)), (None, prose(6, 200))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_dedup.keep_one_of_each(table).collect()
+    assert sorted(r["text"] for r in kept) == sorted([BASE, prose(5, 200), prose(6, 200)]) and [r["doc_id"] for r in kept].count(None) == 2
+
+
 @pytest.mark.parametrize("percent", [70, 80, 85])
 def test_pairs_just_similar_enough_become_candidates(percent):
     rng = np.random.default_rng(7)

@@ -165,8 +165,12 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns; of rows
-    repeating a doc_id, one stays. Rows without doc_id stay where their group has no other."""
-    groups = stored(near_duplicates(docs, width, percent))
-    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped"]), "left_anti").dropDuplicates(["doc_id"])
+    """One row of each group that ``near_duplicates`` finds, with all its columns: the one with the
+    smallest doc_id. Of rows repeating a doc_id, one stays. Rows without doc_id are told apart by
+    their texts."""
+    # Numbers from 2**62 on, so that rows with an ordinary doc_id come first.
+    by_text = F.xxhash64(docs["text"]).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs["doc_id"], by_text).alias("doc_id"))
+    groups = stored(near_duplicates(rows.select("doc_id", F.col("row")["text"].alias("text")), width, percent))
+    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
+    return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("row.*")
