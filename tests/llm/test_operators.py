@@ -98,6 +98,12 @@ def test_streaming_encoder_matches_the_library(block):
         assert ours.encode(text) == ids and ours.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_streaming_encoder_with_a_token_merged_with_itself():
+    library = tokenizers.Tokenizer(tokenizers.models.BPE({"a": 0, "aa": 1}, [("a", "a")]))
+    ours = byte_bpe.StreamingBpe(library.to_str().encode(), block=7)
+    assert ours.encode("a" * 31) == library.encode("a" * 31).ids == [1] * 15 + [0]
+
+
 def test_packing(docs, no_docs):
     definition = tokenizer_file("word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_str(definition.decode())

@@ -43,7 +43,7 @@ def sufficient_lookahead(merges: Iterable[tuple[str, str]]) -> int:
         of_left, of_right = reach.get(left, 0), reach.get(right, 0)
         formed = max(of_right, of_left - len(right))
         reach[left] = max(of_left, len(right) + of_right)
-        reach[right] = max(of_right, of_left - len(right))
+        reach[right] = max(reach.get(right, 0), of_left - len(right))  # right can be left itself
         reach[left + right] = max(reach.get(left + right, 0), formed)
     return max(reach.values(), default=0)
 
