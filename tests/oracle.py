@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "risk_landing", "landing_files", "ingest_runs", "risk_silver_prior",
-    "status_updates", "status_codes",
+    "status_updates", "status_codes", "risk_corrections",
 )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_frames_equal, assert_same_rows, duckdb_connection
 from txnrisk.operators.summarize import group_by_time_status
 from txnrisk.plans import loads
+from txnrisk.plans.daily_layers import gold_by_day, silver_by_day
 from txnrisk.sources.lakehouse import Lakehouse
 
 BUSINESS = ["TransactionID", "CustomerID", "RiskScore", "TransactionAmount", "TransactionDate", "Status",
@@ -44,9 +45,10 @@ def test_incremental_load_matches_sql_and_logs_runs(spark, sf001, lake):
     assert {r[0] for r in new_runs.select("LandingFile").collect()} == files
     assert new_runs.select("RunID").distinct().count() == len(files)
     # the watermark moved: a second load finds nothing new and changes nothing
-    v1 = spark.read.parquet(lake.location("tbl_risk_transactions_silver"))
+    folders = silver_by_day(lake).folders()
     second = loads.incremental_silver_load(spark, sf001, lakehouse=lake)
-    assert_frames_equal(second, v1)
+    assert_frames_equal(second, silver)
+    assert silver_by_day(lake).folders() == folders
 
 
 def test_resume_processes_pending_once(spark, sf001, lake):
@@ -55,9 +57,8 @@ def test_resume_processes_pending_once(spark, sf001, lake):
     runs_after = lake.read("ingest_runs").count()
     assert loads.pending_files(spark.read.parquet(f"{sf001}/risk_landing.parquet"),
                                lake.read("ingest_runs")).count() == 0
-    v1 = spark.read.parquet(lake.location("tbl_risk_transactions_silver"))
     again = loads.resume_silver_after_stop(spark, sf001, lakehouse=lake)
-    assert_frames_equal(again, v1)
+    assert_frames_equal(again, silver)
     assert lake.read("ingest_runs").count() == runs_after
 
 
@@ -129,7 +130,7 @@ def test_gold_follows_silver_loads_in_between(spark, sf0001, lake, scratch_dir):
     rows = loads.incremental_silver_load(spark, data_dir, lakehouse=lake).count()
     gold = loads.incremental_gold_refresh(spark, data_dir, lakehouse=lake)
     assert gold.agg(F.sum("TotalTransactionCount")).first()[0] == rows
-    assert_frames_equal(gold, group_by_time_status(lake.read("tbl_risk_transactions_silver")))
+    assert_frames_equal(gold, group_by_time_status(silver_by_day(lake).read()))
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -158,6 +159,6 @@ def test_chained_loads_on_one_lakehouse(spark, sf001, scratch_dir):
     resumed = loads.resume_silver_after_stop(spark, sf001, lakehouse=lake)
     assert resumed.select("TransactionID").distinct().count() == resumed.count()
     gold = loads.incremental_gold_refresh(spark, sf001, lakehouse=lake)
-    assert_frames_equal(gold, group_by_time_status(lake.read("tbl_risk_transactions_silver")))
+    assert_frames_equal(gold, group_by_time_status(silver_by_day(lake).read()))
     reopened = Lakehouse(spark, scratch_dir + "/risk", database="risk_reopened")
-    assert reopened.exists("tbl_risk_transactions_silver") and reopened.exists("fact_risk_summary")
+    assert_frames_equal(gold_by_day(reopened).read(), gold)

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from txnrisk.functions import file_basename, known_status, parse_transaction_date, utc_day
 from txnrisk.operators.cleanse import run_time, silver_latest
 from txnrisk.operators.dedup import LATEST_VERSION_ORDER, PARSED_DATE, keep_max
-from txnrisk.operators.summarize import group_by_time_status
 from txnrisk.plans import sql_fragments as q
-from txnrisk.plans.common import (
-    GOLD_TABLE, QUARANTINE_TABLE, RUN_LOG_TABLE, SILVER_TABLE, job_lakehouse,
-)
+from txnrisk.plans.common import QUARANTINE_TABLE, RUN_LOG_TABLE, SILVER_TABLE, job_lakehouse
+from txnrisk.plans.daily_layers import gold_by_day, merge_silver, refresh_gold, start_silver
 from txnrisk.sources.lakehouse import cut_lineage
 from txnrisk.plans.landing import landing_with_environment, rule_breaks
 from txnrisk.schemas import INGEST_RUNS, SILVER_COLUMNS
@@ -26,12 +24,6 @@ from txnrisk.sources.lakehouse import Lakehouse
 SILVER_BY_DAY_TABLE = "tbl_risk_transactions_silver_by_day"
 
 
-def _seed_silver(lh: Lakehouse, spark: SparkSession, data_dir: str) -> None:
-    """Start the lakehouse's silver table from the prior snapshot unless it exists."""
-    if not lh.exists(SILVER_TABLE):
-        lh.overwrite_table(tables.silver_prior(spark, data_dir), SILVER_TABLE)
-
-
 def _seed_run_log(lh: Lakehouse, spark: SparkSession, data_dir: str) -> None:
     if not lh.exists(RUN_LOG_TABLE):
         lh.overwrite_table(tables.ingest_runs(spark, data_dir), RUN_LOG_TABLE)
@@ -101,14 +93,14 @@ def _run_rows(spark: SparkSession, runs: DataFrame, files: DataFrame, started: d
     ).select(INGEST_RUNS.fieldNames())
 
 
-def load_files(lh: Lakehouse, rows: DataFrame, at: dt.datetime, base: DataFrame | None = None) -> DataFrame:
-    """Merge landing ``rows`` (latest version per ID) into silver, then record one succeeded
-    run per landed file in the run log. The log is written only after the silver commit,
-    so a stop in between leaves the files pending and a rerun merges the same rows again,
-    which changes nothing."""
+def load_files(lh: Lakehouse, rows: DataFrame, at: dt.datetime, prior: DataFrame) -> DataFrame:
+    """Merge landing ``rows`` (latest version per ID) into silver by day, which starts from
+    ``prior``, then record one succeeded run per landed file in the run log. The log is written
+    only after the silver commit, so a stop in between leaves the files pending and a rerun
+    merges the same rows again, which changes nothing."""
     spark = lh.spark
-    source = silver_latest(rows, at, source_name=None)
-    silver = lh.merge_into(source, SILVER_TABLE, base=base)
+    start_silver(lh, prior)
+    silver = merge_silver(lh, silver_latest(rows, at, source_name=None))
     runs = lh.read(RUN_LOG_TABLE)
     lh.append(_run_rows(spark, runs, rows, at, run_time()), RUN_LOG_TABLE)
     return silver
@@ -124,7 +116,7 @@ def incremental_silver_load(spark: SparkSession, data_dir: str, lakehouse: Lakeh
     watermark = silver_watermark(lh.read(RUN_LOG_TABLE))
     landing = tables.landing(spark, data_dir)
     new = landing if watermark is None else landing.filter(F.col("LandedAt") > F.lit(watermark))
-    return load_files(lh, new, at or run_time(), base=tables.silver_prior(spark, data_dir))
+    return load_files(lh, new, at or run_time(), tables.silver_prior(spark, data_dir))
 
 
 def pending_files(landing: DataFrame, runs: DataFrame) -> DataFrame:
@@ -142,7 +134,7 @@ def resume_silver_after_stop(spark: SparkSession, data_dir: str, lakehouse: Lake
     lh = job_lakehouse(spark, "resume_silver_after_stop", lakehouse)
     _seed_run_log(lh, spark, data_dir)
     rows = pending_files(tables.landing(spark, data_dir), lh.read(RUN_LOG_TABLE))
-    return load_files(lh, rows, at or run_time(), base=tables.silver_prior(spark, data_dir))
+    return load_files(lh, rows, at or run_time(), tables.silver_prior(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------------------
@@ -239,57 +231,13 @@ SELECT {q.utc_day('TransactionDate')} AS TxnDay, count(*) AS RowCount FROM risk_
 # ---------------------------------------------------------------------------------------
 # Incremental gold
 
-# One row: the gold version last written here and the silver version it was built from.
-GOLD_SOURCE_TABLE = "gold_source_version"
-
-GOLD_KEYS = ["TransactionDate", "Status"]
-
-
-def _silver_behind_gold(lh: Lakehouse) -> str | None:
-    """Location of the silver version that the present gold was built from, or None when
-    that is unknown: gold is missing, or was last written by something else."""
-    if not (lh.exists(GOLD_TABLE) and lh.exists(GOLD_SOURCE_TABLE)):
-        return None
-    source = lh.read(GOLD_SOURCE_TABLE).first()
-    return source["SilverVersion"] if source["GoldVersion"] == lh.location(GOLD_TABLE) else None
-
-
-def changed_groups(before: DataFrame, now: DataFrame) -> DataFrame:
-    """The (TransactionDate, Status) groups whose rows differ between two silver versions in
-    any column that gold reads."""
-    read = [*GOLD_KEYS, "TransactionID", "TransactionAmount", "RiskScore"]
-    rows = before.select(*read, F.lit(-1).alias("_n")).unionByName(now.select(*read, F.lit(1).alias("_n")))
-    return rows.groupBy(*read).agg(F.sum("_n").alias("_n")).filter("_n <> 0").select(*GOLD_KEYS).distinct()
-
-
-def refresh_gold(lh: Lakehouse) -> DataFrame:
-    """Bring gold up to date with silver, however many loads came in between.
-
-    The silver version behind gold is compared with the present one, and only groups whose
-    rows differ are recomputed; groups left empty disappear. Where the version behind gold is
-    unknown, gold is rebuilt whole. That version's files must be kept until the refresh."""
-    built_from, version = _silver_behind_gold(lh), lh.location(SILVER_TABLE)
-    silver = lh.read_version(version)
-    if built_from is None:
-        gold = group_by_time_status(silver)
-    else:
-        touched = cut_lineage(changed_groups(lh.read_version(built_from), silver)).alias("t")
-        same = [F.col(f"t.{k}").eqNullSafe(F.col(f"g.{k}")) for k in GOLD_KEYS]
-        fresh = group_by_time_status(silver.alias("g").join(touched, same, "left_semi"))
-        gold = lh.read(GOLD_TABLE).alias("g").join(touched, same, "left_anti").unionByName(fresh)
-    written = lh.overwrite_table(gold, GOLD_TABLE)
-    source = lh.spark.createDataFrame([(lh.location(GOLD_TABLE), version)], "GoldVersion string, SilverVersion string")
-    lh.overwrite_table(source, GOLD_SOURCE_TABLE)
-    return written
-
-
 def incremental_gold_refresh(spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None,
                              at: dt.datetime | None = None) -> DataFrame:
     """Load newly landed rows into silver, then refresh gold by recomputing only the groups
     that changed since gold was last built; the result equals a full rebuild of gold."""
     lh = job_lakehouse(spark, "incremental_gold_refresh", lakehouse)
-    _seed_silver(lh, spark, data_dir)
-    if not lh.exists(GOLD_TABLE):
+    start_silver(lh, tables.silver_prior(spark, data_dir))
+    if not gold_by_day(lh).exists():
         refresh_gold(lh)
     incremental_silver_load(spark, data_dir, lakehouse=lh, at=at)
     return refresh_gold(lh)

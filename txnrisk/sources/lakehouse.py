@@ -149,9 +149,17 @@ class Lakehouse:
         """The rows of one version folder, whatever the table points at later."""
         return self.spark.read.format(self.table_format).load(location)
 
-    def _new_version_path(self, name: str) -> str:
+    def new_folder(self, *parts: str) -> str:
+        """A new version folder under ``parts``; later ones sort after earlier ones."""
         millis = int(time.time() * 1000)
-        return self.path("tables", name, f"v-{millis:013d}-{uuid.uuid4().hex[:8]}")
+        return self.path(*parts, f"v-{millis:013d}-{uuid.uuid4().hex[:8]}")
+
+    def folders_in(self, path: str) -> list[str]:
+        """Names of the folders directly under ``path``."""
+        return [name for name, is_folder in self._list(path) if is_folder]
+
+    def _new_version_path(self, name: str) -> str:
+        return self.new_folder("tables", name)
 
     # -- whole-table replacement -------------------------------------------------------
     def overwrite_table(
