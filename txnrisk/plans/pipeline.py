@@ -13,7 +13,7 @@ from txnrisk.plans.common import GOLD_TABLE, SILVER_TABLE, job_lakehouse
 from txnrisk.schemas import SILVER_COLUMNS
 from txnrisk.sources import tables
 from txnrisk.plans import sql_fragments as q
-from txnrisk.sources.lakehouse import Lakehouse
+from txnrisk.sources.lakehouse import Lakehouse, shared_root
 
 # Expected gold rows after a refresh from the landing rows, in DuckDB SQL.
 REFRESHED_GOLD_SQL = f"""
@@ -46,12 +46,11 @@ def refresh_layers(lakehouse: Lakehouse, landing: DataFrame, at: dt.datetime | N
     """Overwrite silver from the landing rows (latest version per ID), then gold from the
     silver just written, read back by its location. Rerunning on the same input leaves
     both tables' rows unchanged."""
-    spark = lakehouse.spark
     new = silver_latest(landing, at or run_time(), source_name=None)
     if lakehouse.exists(SILVER_TABLE):
         new = keep_unchanged_rows(lakehouse.read(SILVER_TABLE), new)
     lakehouse.overwrite_table(new, SILVER_TABLE)
-    silver = spark.read.parquet(lakehouse.location(SILVER_TABLE))
+    silver = lakehouse.read_version(lakehouse.location(SILVER_TABLE))
     return lakehouse.overwrite_table(group_by_time_status(silver), GOLD_TABLE)
 
 
@@ -61,3 +60,14 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, lakehouse: Lakehouse
     whose every path and table name derives from its root. Returns gold."""
     lh = job_lakehouse(spark, "refresh_all_layers", lakehouse)
     return refresh_layers(lh, tables.landing(spark, data_dir), at)
+
+
+def convert_lakehouse_format(spark: SparkSession, data_dir: str, table_format: str = "orc", root: str | None = None) -> DataFrame:
+    """Store silver in ``table_format`` in a lakehouse of its own, and gold built from what was stored there.
+    Returns silver as read back: the same rows, columns and types. The tables read are left as they are, so
+    a failed conversion loses nothing."""
+    lh = Lakehouse(spark, root or shared_root(spark, "convert_lakehouse_format"), table_format=table_format)
+    lh.overwrite_table(tables.silver_prior(spark, data_dir), SILVER_TABLE)
+    silver = lh.read_version(lh.location(SILVER_TABLE))
+    lh.overwrite_table(group_by_time_status(silver), GOLD_TABLE)
+    return silver

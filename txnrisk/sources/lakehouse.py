@@ -83,6 +83,7 @@ class Lakehouse:
         self.spark = spark
         self.table_format = table_format
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]
         self.database = database or f"txnrisk_{digest}"
         spark.sql(
@@ -161,6 +162,16 @@ class Lakehouse:
     def _new_version_path(self, name: str) -> str:
         return self.new_folder("tables", name)
 
+    def remove_former_versions(self, name: str) -> list[str]:
+        """Remove the table's former version folders that this object wrote. Returns those that it did
+        not write, which stay."""
+        present = self.location(name).rstrip("/").rsplit("/", 1)[-1]
+        former = [self.path("tables", name, v) for v in self.folders_in(self.path("tables", name)) if v != present]
+        for version in self._written.intersection(former):
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return [version for version in former if version not in self._written]
+
     # -- whole-table replacement -------------------------------------------------------
     def overwrite_table(
         self,
@@ -180,6 +191,7 @@ class Lakehouse:
             check_schema(self.read(name).schema, df.schema, table)
         version = self._new_version_path(name)
         df.write.format(self.table_format).mode("errorifexists").save(version)
+        self._written.add(version)
         if existed:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
             self.spark.sql(f"REFRESH TABLE {table}")
