@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_frames_equal, assert_same_rows, duckdb_connection
 from txnrisk.operators.summarize import group_by_time_status
-from txnrisk.plans import loads
+from txnrisk.plans import loads, nightly
 from txnrisk.plans.daily_layers import gold_by_day, silver_by_day
 from txnrisk.sources.lakehouse import Lakehouse
 
@@ -162,3 +162,17 @@ def test_chained_loads_on_one_lakehouse(spark, sf001, scratch_dir):
     assert_frames_equal(gold, group_by_time_status(silver_by_day(lake).read()))
     reopened = Lakehouse(spark, scratch_dir + "/risk", database="risk_reopened")
     assert_frames_equal(gold_by_day(reopened).read(), gold)
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_nightly_cycle(spark, which, request, scratch_dir):
+    data_dir, lake = request.getfixturevalue(which), Lakehouse(spark, scratch_dir + "/lake")
+    gold = nightly.nightly_load_cycle(spark, data_dir, lakehouse=lake)
+    assert_same_rows(gold, nightly.NIGHTLY_GOLD_SQL, data_dir)
+    assert_frames_equal(gold, group_by_time_status(silver_by_day(lake).read()))
+    landing = spark.read.parquet(f"{data_dir}/risk_landing.parquet")
+    assert loads.pending_files(landing, lake.read("ingest_runs")).count() == 0
+    folders, aside = silver_by_day(lake).folders(), lake.read("tbl_risk_transactions_quarantine").count()
+    assert aside > 0
+    assert_frames_equal(nightly.nightly_load_cycle(spark, data_dir, lakehouse=lake), gold)
+    assert silver_by_day(lake).folders() == folders and lake.read("tbl_risk_transactions_quarantine").count() == aside

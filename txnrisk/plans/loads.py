@@ -24,9 +24,10 @@ from txnrisk.sources.lakehouse import Lakehouse
 SILVER_BY_DAY_TABLE = "tbl_risk_transactions_silver_by_day"
 
 
-def _seed_run_log(lh: Lakehouse, spark: SparkSession, data_dir: str) -> None:
+def start_run_log(lh: Lakehouse, past_runs: DataFrame) -> None:
+    """Start the lakehouse's run log from ``past_runs`` unless it exists."""
     if not lh.exists(RUN_LOG_TABLE):
-        lh.overwrite_table(tables.ingest_runs(spark, data_dir), RUN_LOG_TABLE)
+        lh.overwrite_table(past_runs, RUN_LOG_TABLE)
 
 
 # ---------------------------------------------------------------------------------------
@@ -93,16 +94,19 @@ def _run_rows(spark: SparkSession, runs: DataFrame, files: DataFrame, started: d
     ).select(INGEST_RUNS.fieldNames())
 
 
+def record_runs(lh: Lakehouse, rows: DataFrame, started: dt.datetime) -> None:
+    """Log one succeeded silver run per landed file of ``rows``."""
+    lh.append(_run_rows(lh.spark, lh.read(RUN_LOG_TABLE), rows, started, run_time()), RUN_LOG_TABLE)
+
+
 def load_files(lh: Lakehouse, rows: DataFrame, at: dt.datetime, prior: DataFrame) -> DataFrame:
     """Merge landing ``rows`` (latest version per ID) into silver by day, which starts from
     ``prior``, then record one succeeded run per landed file in the run log. The log is written
     only after the silver commit, so a stop in between leaves the files pending and a rerun
     merges the same rows again, which changes nothing."""
-    spark = lh.spark
     start_silver(lh, prior)
     silver = merge_silver(lh, silver_latest(rows, at, source_name=None))
-    runs = lh.read(RUN_LOG_TABLE)
-    lh.append(_run_rows(spark, runs, rows, at, run_time()), RUN_LOG_TABLE)
+    record_runs(lh, rows, at)
     return silver
 
 
@@ -112,7 +116,7 @@ def incremental_silver_load(spark: SparkSession, data_dir: str, lakehouse: Lakeh
     watermark), merging them by transaction ID; the watermark advances through the run
     log entries written after the merge commits."""
     lh = job_lakehouse(spark, "incremental_silver_load", lakehouse)
-    _seed_run_log(lh, spark, data_dir)
+    start_run_log(lh, tables.ingest_runs(spark, data_dir))
     watermark = silver_watermark(lh.read(RUN_LOG_TABLE))
     landing = tables.landing(spark, data_dir)
     new = landing if watermark is None else landing.filter(F.col("LandedAt") > F.lit(watermark))
@@ -132,7 +136,7 @@ def resume_silver_after_stop(spark: SparkSession, data_dir: str, lakehouse: Lake
     """Process every landing file that has no successful silver run, so no file is lost or
     loaded twice; a second resume finds nothing pending and changes nothing."""
     lh = job_lakehouse(spark, "resume_silver_after_stop", lakehouse)
-    _seed_run_log(lh, spark, data_dir)
+    start_run_log(lh, tables.ingest_runs(spark, data_dir))
     rows = pending_files(tables.landing(spark, data_dir), lh.read(RUN_LOG_TABLE))
     return load_files(lh, rows, at or run_time(), tables.silver_prior(spark, data_dir))
 
