@@ -19,6 +19,10 @@ from txnrisk.llm.tables import ascii_lower, read_table, stored
 DEVIATIONS = 1.645
 
 
+# Labels below which many countries sell domains.
+COUNTRY_SECOND_LEVELS = ("ac", "co", "com", "edu", "go", "gob", "gov", "mil", "ne", "net", "nom", "or", "org")
+
+
 @dataclass(frozen=True)
 class UrlRule:
     """Applies to ``host`` and its subdomains where the path starts with ``path``."""
@@ -57,41 +61,50 @@ def first_fitting(rules: tuple[UrlRule, ...], value: str) -> Column:
     return found
 
 
+def public_suffix(host: Column) -> Column:
+    """The part of ``host`` under which anyone can register a domain: its last label, or the last two where a country
+    sells names below a general label, as in co.uk."""
+    country = F.substring_index(host, ".", -1).rlike("^[a-z]{2}$")
+    two = F.substring_index(host, ".", -2)
+    general = F.substring_index(two, ".", 1).isin(*COUNTRY_SECOND_LEVELS)
+    return F.when(country & general, two).otherwise(F.substring_index(host, ".", -1))
+
+
+def registered_domain(host: Column) -> Column:
+    """The public suffix of ``host`` and the label before it, or all of a shorter host."""
+    return F.when(public_suffix(host).contains("."), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+
+
 def reputations(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     """For each row of ``hosts`` (column host): mean and deviation of its share of good pages.
 
     ``outcomes`` has a host and a boolean good per judged page. A level without any outcome
     passes its parent's estimate on; without outcomes at all the share is half, wide open.
     """
-    label = lambda n: F.substring_index("host", ".", -n)
-    levels = [("suffix", label(1)), ("domain", label(2)), ("host", F.col("host"))]
     counted = stored(outcomes.groupBy("host").agg(F.count("*").alias("n"), F.count(F.when(F.col("good"), 1)).alias("k")))
     total = counted.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("k"), F.lit(0)).alias("k")).first()
-    mean = (total["k"] + 1) / (total["n"] + 2)
-    known = hosts.select("host").distinct().select("host", F.lit(mean).alias("mean"), F.lit(2.0).alias("weight"))
-    for name, key in levels:
-        at_level = counted.groupBy(key.alias(name)).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        weight = _prior_weight(at_level, mean)
-        seen = at_level.select(F.col(name).alias("key"), "n", "k")
-        known = known.withColumn("key", key).join(seen, "key", "left").select(
-            "host",
-            ((F.col("mean") * weight + F.coalesce("k", F.lit(0))) / (weight + F.coalesce("n", F.lit(0)))).alias("mean"),
-            (weight + F.coalesce("n", F.lit(0))).alias("weight"),
-        )
+    known = hosts.select("host").union(counted.select("host")).distinct().select(
+        "host", F.lit((total["k"] + 1) / (total["n"] + 2)).alias("mean"), F.lit(2.0).alias("weight"))
+    for key in (public_suffix(F.col("host")), registered_domain(F.col("host")), F.col("host")):
+        # All hosts of a group have the same parent, and so the same estimate up to here.
+        groups = stored(known.join(counted, "host").groupBy(key.alias("key")).agg(F.sum("n").alias("n"), F.sum("k").alias("k"), F.first("mean").alias("parent")))
+        weight = F.lit(_prior_weight(groups))
+        n, k = F.coalesce("n", F.lit(0)), F.coalesce("k", F.lit(0))
+        known = stored(known.withColumn("key", key).join(groups, "key", "left").select(
+            "host", ((F.col("mean") * weight + k) / (weight + n)).alias("mean"), (weight + n).alias("weight")))
     return known.select("host", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1)).alias("deviation"))
 
 
-def _prior_weight(shares: DataFrame, mean: float) -> float:
-    """How many pages a parent's estimate is worth: large when the shares of good pages under
-    columns k and n hardly differ beyond chance. Between 1 and 1000, by the method of moments."""
-    spread = shares.agg(
-        F.sum(F.col("n") * F.pow(F.col("k") / F.col("n") - mean, 2)).alias("between"),
-        F.sum("n").alias("n"), F.count("*").alias("groups")).first()
-    if not spread["n"]:
-        return 2.0
-    chance = mean * (1 - mean)
-    extra = (spread["between"] - chance * spread["groups"]) / spread["n"]
-    return min(1000.0, max(1.0, chance / extra - 1)) if extra > 0 else 1000.0
+def _prior_weight(groups: DataFrame) -> float:
+    """How many pages a parent's estimate is worth: few when the groups' shares of good pages (k of n) lie further from
+    their ``parent`` than chance explains. Between 1 and 1000, by the method of moments."""
+    p = F.col("parent")
+    spread = groups.agg(
+        F.sum(F.col("n") * F.pow(F.col("k") / F.col("n") - p, 2)).alias("seen"), F.sum(p * (1 - p)).alias("chance"),
+        F.sum((F.col("n") - 1) * p * (1 - p)).alias("more")).first()
+    if not spread["more"] or spread["seen"] <= spread["chance"]:
+        return 1000.0 if spread["more"] else 2.0
+    return min(1000.0, max(1.0, spread["more"] / (spread["seen"] - spread["chance"]) - 1))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, outcomes: DataFrame | None = None,
