@@ -116,7 +116,7 @@ def _later_copies(found: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFra
 
 
 def _cut_out(single_windows: bool):
-    """Bytes of the listed stretches of each text, or of every window in them."""
+    """Bytes of the listed stretches of each text, or a hash of the bytes of every window in them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +125,7 @@ def _cut_out(single_windows: bool):
                 for s in stretches.as_py():
                     marker, start, windows = s["marker"], s["start"], s["windows"]
                     if single_windows:
-                        rows += [(xxhash.xxh3_64_intdigest(data[p:p + WINDOW]) - (1 << 63), p, 1, None) for p in range(start, start + windows)]
+                        rows += [(marker, p, 1, xxhash.xxh3_128_digest(data[p:p + WINDOW])) for p in range(start, start + windows)]
                     else:
                         rows.append((marker, start, windows, data[start:start + windows + WINDOW - 1]))
                 if rows:
@@ -194,8 +194,8 @@ def stripped_texts(docs: DataFrame) -> DataFrame:
     small = stored(lists("small").mapInArrow(_cut_out(False), CUT_OUT))
     indexes = max(1, small.count() // STRETCHES_PER_INDEX)
     by_index = small.withColumn("index", F.pmod(F.xxhash64("marker"), F.lit(indexes))).groupBy("index").applyInArrow(_index, SPAN)
-    windows = lists("large").mapInArrow(_cut_out(True), CUT_OUT).drop("bytes").withColumn("periodic", F.lit(False))
-    _, by_window = _later_copies(stored(windows), ["marker"])
+    windows = lists("large").mapInArrow(_cut_out(True), CUT_OUT).withColumn("periodic", F.lit(False))
+    _, by_window = _later_copies(stored(windows), ["marker", "bytes"])
 
     spans = copies.unionByName(by_index).unionByName(by_window).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return stored(affected.select("doc", "version", "text").join(spans, ["doc", "version"]).mapInArrow(

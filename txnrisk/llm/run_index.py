@@ -15,27 +15,38 @@ SYMBOLS_AT_ONCE = 7  # of 9 bits each: a byte plus one, or 0 after the end
 
 def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of the rows of ``symbols``, in order; row by row, and
-    equal suffixes in the order of their rows. Rows are padded with 0."""
+    equal suffixes in the order of their rows. Rows are padded with 0.
+
+    Suffixes are sorted by their first symbols. Those still tied are then sorted again by what the suffixes
+    behind these symbols have come to, which doubles the length known each time."""
     rows, width = symbols.shape
     padded = np.zeros((rows, width + SYMBOLS_AT_ONCE), np.int64)
     padded[:, :width] = symbols
     key = np.zeros((rows, width), np.int64)
     for i in range(SYMBOLS_AT_ONCE):
         key = (key << 9) | padded[:, i:i + width]
-    known = SYMBOLS_AT_ONCE
-    while True:
-        order = np.argsort(key, axis=None, kind="stable")
-        ordered = key.ravel()[order]
-        steps = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
-        if known >= width:
-            return order
-        rank = np.empty(rows * width, np.int64)
-        rank[order] = steps + 1
-        rank = rank.reshape(rows, width)
-        rank[symbols == 0] = 0
-        after = np.zeros_like(rank)
-        after[:, :width - known] = rank[:, known:]
-        key, known = rank * (rows * width + 1) + after, 2 * known
+    order, rank = np.argsort(key, axis=None), np.zeros(rows * width, np.int64)
+
+    def ties(places: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+        """Rank the suffixes at ``places`` of the order by where equals of theirs begin; returns the places still tied."""
+        new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        rank[order[places]] = places[np.flatnonzero(new)][np.cumsum(new) - 1]
+        return places[~(new & np.concatenate([new[1:], [True]]))]
+
+    empty = int((symbols == 0).sum())
+    order[:empty] = np.flatnonzero(symbols == 0)
+    places = np.arange(empty, len(order))
+    tied, known = ties(places, key.ravel()[order[places]]) if len(places) else places, SYMBOLS_AT_ONCE
+    while len(tied) and known < width:
+        start = order[tied]
+        after = np.where(start % width + known < width, rank[np.minimum(start + known, len(rank) - 1)], 0)
+        key = rank[start] * (len(rank) + 1) + after
+        again = np.argsort(key)
+        order[tied] = start[again]
+        tied, known = ties(tied, key[again]), 2 * known
+    start = order[tied]
+    order[tied] = start[np.argsort(rank[start] * len(rank) + start)]
+    return order
 
 
 def match_lengths(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
