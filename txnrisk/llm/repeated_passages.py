@@ -125,7 +125,7 @@ def _cut_out(single_windows: bool):
                 for s in stretches.as_py():
                     marker, start, windows = s["marker"], s["start"], s["windows"]
                     if single_windows:
-                        rows += [(marker, p, 1, xxhash.xxh3_128_digest(data[p:p + WINDOW])) for p in range(start, start + windows)]
+                        rows += [(marker, p, 1, xxhash.xxh3_64_digest(data[p:p + WINDOW])) for p in range(start, start + windows)]
                     else:
                         rows.append((marker, start, windows, data[start:start + windows + WINDOW - 1]))
                 if rows:
