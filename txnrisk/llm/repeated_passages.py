@@ -178,7 +178,8 @@ def stripped_texts(docs: DataFrame) -> DataFrame:
     something."""
     texts = _identified(docs)
     repeated = stored(texts.select("text").mapInArrow(_markers, "marker long").groupBy("marker").count().where("count > 1").select("marker"))
-    found = stored(texts.mapInArrow(_all_stretches, STRETCH).join(repeated, "marker"))
+    # Markers are short and evenly spread, so they can be looked up where sorting all stretches would cost more.
+    found = stored(texts.mapInArrow(_all_stretches, STRETCH).join(repeated.hint("shuffle_hash"), "marker"))
     firsts, copies = _later_copies(found, ["marker", "content"])
     copies = stored(copies)
 
