@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.run_index import repeated_windows
@@ -173,9 +173,9 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "kept_text": pa.array([data.decode("utf-8", "ignore") for data in kept], pa.string())})
 
 
-def stripped_texts(docs: DataFrame) -> DataFrame:
-    """doc, version, n_removed, n_spans, kept (bytes) and kept_text of every text that loses
-    something."""
+def stripped_texts(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """doc, version and ``columns`` of every text that loses something. They can use n_removed, n_spans, kept
+    (bytes) and kept_text; what they don't use is not stored."""
     texts = _identified(docs)
     repeated = stored(texts.select("text").mapInArrow(_markers, "marker long").groupBy("marker").count().where("count > 1").select("marker"))
     # Markers are short and evenly spread, so they can be looked up where sorting all stretches would cost more.
@@ -200,7 +200,7 @@ def stripped_texts(docs: DataFrame) -> DataFrame:
 
     spans = copies.unionByName(by_index).unionByName(by_window).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return stored(affected.select("doc", "version", "text").join(spans, ["doc", "version"]).mapInArrow(
-        _strip, "doc long, version int, n_removed long, n_spans long, kept binary, kept_text string"))
+        _strip, "doc long, version int, n_removed long, n_spans long, kept binary, kept_text string").select("doc", "version", *columns))
 
 
 def strip_repeats(docs: DataFrame) -> DataFrame:
@@ -211,7 +211,7 @@ def strip_repeats(docs: DataFrame) -> DataFrame:
     Rows without doc_id come first; rows repeating a doc_id and its text are one text, and with
     another text they are compared in a fixed order. Other columns are ignored.
     """
-    stripped = stripped_texts(docs).select("doc", "version", "n_removed", "n_spans", F.sha2("kept", 256).alias("sha"))
+    stripped = stripped_texts(docs, "n_removed", "n_spans", F.sha2("kept", 256).alias("sha"))
     whole = _identified(docs).select("doc", "version", F.when(F.col("doc") != F.lit(-(1 << 63)), F.col("doc")).alias("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                                      F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("whole_sha"))
     return whole.join(stripped, ["doc", "version"], "left").select(
@@ -225,7 +225,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     Characters cut in half are dropped whole, and column n_chars, if there is one, is counted
     anew. Texts that repeat nothing, null ones included, stay as they are.
     """
-    stripped = stripped_texts(docs).select("doc", "version", "kept_text")
+    stripped = stripped_texts(docs, "kept_text")
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *[
         column.alias(name) for name, column in (
             ("doc", F.coalesce(docs["doc_id"], F.lit(-(1 << 63)))),
