@@ -71,11 +71,6 @@ def hours_between(later, earlier) -> Column:
     return (_micros(later) - _micros(earlier)) / F.lit(float(MICROS_PER_HOUR))
 
 
-def seconds_between(later, earlier) -> Column:
-    """``later - earlier`` in seconds, as a double."""
-    return (_micros(later) - _micros(earlier)) / F.lit(1_000_000.0)
-
-
 def format_timestamp(col) -> Column:
     """Timestamp as ``yyyy-MM-dd HH:mm:ss`` text in UTC, dropping fractions of a second."""
     return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), as_col(col)),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import file_basename, parse_transaction_date
-from txnrisk.operators.dedup import PARSED_DATE, latest_versions
+from txnrisk.operators.dedup import PARSED_DATE, dedup_by_key, latest_versions
 from txnrisk.schemas import BRONZE, SILVER_COLUMNS
 
 # Source name the silver table records when no real file name is carried.
@@ -76,7 +76,7 @@ def silver_any_version(landing: DataFrame, at: dt.datetime | None = None,
     keep = BRONZE.fieldNames() + (["LandingFile"] if source_name is None else [])
     df = drop_null_keys(landing.select(*keep), "TransactionID")
     df = parse_timestamp(df, "TransactionDate")
-    df = df.dropDuplicates(["TransactionID"])
+    df = dedup_by_key(df, "TransactionID")
     df = add_ingestion_time(df, at)
     df = add_source_name(df, source_name)
     return df.select(SILVER_COLUMNS)

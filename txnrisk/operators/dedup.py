@@ -90,7 +90,3 @@ def count_copies(df: DataFrame, name: str = "Copies") -> DataFrame:
     with map-side combining, so heavily repeated rows shrink before the shuffle.
     """
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
-
-
-def business_key_columns() -> list[Column]:
-    return [F.col(c) for c in ("CustomerID", "RiskScore", "TransactionAmount", "TransactionDate", "Status")]

@@ -28,6 +28,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from txnrisk.sources.tables import read_table_path
+
 
 class SchemaMismatchError(ValueError):
     """The contents to write do not have the target table's schema."""
@@ -148,7 +150,7 @@ class Lakehouse:
 
     def read_version(self, location: str) -> DataFrame:
         """The rows of one version folder, whatever the table points at later."""
-        return self.spark.read.format(self.table_format).load(location)
+        return read_table_path(self.spark, location, self.table_format)
 
     def new_folder(self, *parts: str) -> str:
         """A new version folder under ``parts``; later ones sort after earlier ones."""
