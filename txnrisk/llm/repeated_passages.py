@@ -26,6 +26,8 @@ WINDOW = 100
 MARKER = 32
 PER_WINDOW = WINDOW - MARKER + 1
 BLOCK = 1 << 20
+# Bytes of short texts that are worked through at once; with the last one they stay below a block.
+TOGETHER = 1 << 17
 STRETCHES_PER_INDEX = 4000
 # A marker with more different stretches than one index takes has them compared window by
 # window, by hashes, which spreads them over all tasks.
@@ -39,9 +41,9 @@ _POWERS = np.cumprod(np.full(BLOCK, _BASE, np.uint64))
 _INVERSE_POWERS = np.cumprod(np.full(BLOCK, pow(_BASE, -1, 1 << 64), np.uint64))
 
 
-def _stretches(block: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Marker, hash of the bytes, start, number of windows and possible periodicity of each
-    stretch of ``block``."""
+def _stretches(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, marker, hash of the bytes, start, number of windows and possible periodicity of each
+    stretch of ``block``, which holds one text after another from ``starts`` to ``ends``."""
     hashes, size, step = _BYTE_VALUES[block], 1, 0
     while size < MARKER:
         hashes = hashes[:-size] * _FACTORS[step] + hashes[size:]
@@ -52,14 +54,20 @@ def _stretches(block: np.ndarray) -> tuple[np.ndarray, ...]:
         least, size = np.minimum(least[:-size], least[size:]), 2 * size
     if size < PER_WINDOW:
         least = np.minimum(least[:size - PER_WINDOW], least[PER_WINDOW - size:])
-    change = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
-    parts = -(-np.diff(change) // PER_WINDOW)  # periodic text can hold one marker for long
+    changes = np.concatenate([[True], least[1:] != least[:-1], [True]])
+    changes[starts[starts < len(least)]] = True
+    changes[ends[ends >= WINDOW] - (WINDOW - 1)] = True
+    change = np.flatnonzero(changes)
+    text = np.searchsorted(starts, change[:-1], "right") - 1
+    inside = change[:-1] + WINDOW <= ends[text]  # other windows run into the next text
+    text, first, last = text[inside], change[:-1][inside], change[1:][inside]
+    parts = -(-(last - first) // PER_WINDOW)  # periodic text can hold one marker for long
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    start = np.repeat(change[:-1], parts) + part * PER_WINDOW
-    end = np.minimum(start + PER_WINDOW, np.repeat(change[1:], parts))
+    start = np.repeat(first, parts) + part * PER_WINDOW
+    end = np.minimum(start + PER_WINDOW, np.repeat(last, parts))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _POWERS[:len(hashes)])])
     content = mixed((sums[end + PER_WINDOW - 1] - sums[start]) * _INVERSE_POWERS[start])
-    return least[start], content, start, end - start, _periodic(hashes, start, end)
+    return np.repeat(text, parts), least[start], content, start, end - start, _periodic(hashes, start, end)
 
 
 def _periodic(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -71,30 +79,46 @@ def _periodic(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return np.searchsorted(returns, end + PER_WINDOW) > np.searchsorted(returns, start)
 
 
-def _stretches_of_text(text: str | None) -> Iterator[tuple[np.ndarray, ...]]:
-    data = np.frombuffer((text or "").encode(), np.uint8)
-    for at in range(0, len(data) - WINDOW + 1, BLOCK - WINDOW + 1):
-        marker, content, start, windows, periodic = _stretches(data[at:at + BLOCK])
-        yield marker.view(np.int64), content.view(np.int64), start + at, windows, periodic
+def _stretches_of_texts(texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """Row, marker, content, start, windows and periodicity of all stretches, for many short texts at a time."""
+
+    def found(rows: list[int], pieces: list[bytes], at: int = 0) -> tuple[np.ndarray, ...]:
+        ends = np.cumsum([len(piece) for piece in pieces])
+        starts = np.concatenate([[0], ends[:-1]])
+        text, marker, content, start, windows, periodic = _stretches(np.frombuffer(b"".join(pieces), np.uint8), starts, ends)
+        return np.array(rows)[text], marker.view(np.int64), content.view(np.int64), start - starts[text] + at, windows, periodic
+
+    rows, pieces, size = [], [], 0
+    for row, text in enumerate(texts):
+        data = (text.as_py() or "").encode()
+        if len(data) > TOGETHER:
+            for at in range(0, len(data) - WINDOW + 1, BLOCK - WINDOW + 1):
+                yield found([row], [data[at:at + BLOCK]], at)
+        elif len(data) >= WINDOW:
+            rows.append(row)
+            pieces.append(data)
+            size += len(data)
+            if size > TOGETHER:
+                yield found(rows, pieces)
+                rows, pieces, size = [], [], 0
+    if rows:
+        yield found(rows, pieces)
 
 
 def _markers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The marker of each stretch, twice for periodic ones, as they may repeat themselves."""
     for batch in batches:
-        for text in batch["text"]:
-            for marker, *_, periodic in _stretches_of_text(text.as_py()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([marker, marker[periodic]]))], ["marker"])
+        for _, marker, *_, periodic in _stretches_of_texts(batch["text"]):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([marker, marker[periodic]]))], ["marker"])
 
 
 def _all_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, version, text in zip(batch["doc"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
-            for marker, content, start, windows, periodic in _stretches_of_text(text.as_py()):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(marker), pa.array(content), pa.array(np.full(len(start), doc)),
-                     pa.array(np.full(len(start), version, np.int32)), pa.array(start), pa.array(windows.astype(np.int32)),
-                     pa.array(periodic)],
-                    ["marker", "content", "doc", "version", "start", "windows", "periodic"])
+        for row, marker, content, start, windows, periodic in _stretches_of_texts(batch["text"]):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(marker), pa.array(content), batch["doc"].take(pa.array(row)), batch["version"].take(pa.array(row)),
+                 pa.array(start), pa.array(windows.astype(np.int32)), pa.array(periodic)],
+                ["marker", "content", "doc", "version", "start", "windows", "periodic"])
 
 
 STRETCH = "marker long, content long, doc long, version int, start long, windows int, periodic boolean"
