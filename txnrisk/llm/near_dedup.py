@@ -5,9 +5,11 @@ of MinHash samples are candidates. Their odd sketches, 256 bytes each, show by t
 their XOR whether they can be similar enough, and what remains is compared on full sets.
 
 A band can be shared by very many classes, and comparing all of them with each other would grow
-with the square of their number. Each band's classes are therefore first compared with one of
-them. Only classes that this leaves in different components can still add anything, and only
-those are compared further, so no link that matters is lost.
+with the square of their number. Classes that bands join, directly or by way of others, form a group.
+All of a group are compared with one member, and if some are not similar to it, with the most
+typical one. Any two similar to that are in one component, whatever links them. Of the remaining
+pairs, only those are compared that depart from their group in a like way, so no link that
+matters is lost.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.components import connected_components
+from txnrisk.llm.group_differences import departures, most_typical, pairs_with_like_departures
 from txnrisk.llm.shingles import MinHash, Shingler, band_hashes, odd_sketch
 from txnrisk.llm.tables import read_table, stored
 from txnrisk.llm.vocabularies import once_per_process
@@ -123,31 +126,30 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
 
     banded = classes.select("key", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("key").alias("center"), F.count("*").alias("n")).where("n > 1"))
-    members = stored(banded.join(shared, "band").select("band", "center", "key"))
+    meetings = banded.join(shared, "band").where("key <> center").select(F.col("center").alias("a"), F.col("key").alias("b"))
+    members = stored(connected_components(meetings).select(F.col("component").alias("group"), F.col("node").alias("key")))
 
     # The texts of these classes are read again, for their full sets and sketches.
-    involved = rows.join(members.select("key").distinct(), "key", "left_semi").select("doc_id").distinct()
+    involved = rows.join(members.select("key"), "key", "left_semi").select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(involved, docs["doc_id"].eqNullSafe(involved["doc_id"]), "left_semi")
     sets = stored(sketched_sets(texts, width).dropDuplicates(["key"]))
     sketches = stored(sets.select("key", F.size("hashes").alias("n"), *[F.col("odd")[i].alias(c) for i, c in enumerate(SKETCH_COLUMNS)]))
-
-    possible = _may_be_similar(percent)
     side = lambda name: sketches.select(*[F.col(c).alias(f"{c}_{name}") for c in ("key", "n", *SKETCH_COLUMNS)])
-    stars = members.where("key <> center").select("center", "key").distinct()
-    first = stored(stars.join(side("a"), F.col("center") == F.col("key_a")).join(side("b"), F.col("key") == F.col("key_b"))
-                   .where(possible).select(F.col("center").alias("a"), F.col("key").alias("b")))
-
-    links = stored(confirmed(first, sets, percent))
-    component = stored(connected_components(links))
-    placed = stored(members.join(component, members["key"] == component["node"], "left")
-                    .select("band", "key", F.coalesce("component", "key").alias("component")))
-    split_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_members = stored(placed.join(split_bands.select("band"), "band", "left_semi").join(sketches, "key"))
-    other = lambda name: open_members.select("band", *[F.col(c).alias(f"{c}_{name}") for c in ("key", "component", "n", *SKETCH_COLUMNS)])
-    rest = (other("a").join(other("b"), "band").where((F.col("key_a") < F.col("key_b")) & (F.col("component_a") != F.col("component_b")) & possible)
-            .select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
-    more = stored(confirmed(stored(rest), sets, percent))
-    component = stored(connected_components(links.unionByName(more)))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        possible = (pairs.join(side("a"), F.col("a") == F.col("key_a")).join(side("b"), F.col("b") == F.col("key_b"))
+                    .where(_may_be_similar(percent)).select("a", "b"))
+        return stored(confirmed(stored(possible), sets, percent))
+
+    first = links_among(members.where("key <> group").select(F.col("group").alias("a"), F.col("key").alias("b")))
+    unsettled = (members.join(first, F.col("key") == F.col("b"), "left").groupBy("group").agg(F.count("*").alias("n"), F.count("b").alias("linked"))
+                 .where("n > 2 AND linked < n - 1"))
+    departing = stored(departures(stored(members.join(unsettled, "group", "left_semi").join(sets.select("key", "hashes"), "key"))))
+    centers = stored(most_typical(departing))
+    second = links_among(departing.join(centers, "group").where("key <> center").select(F.col("center").alias("a"), F.col("key").alias("b")))
+    settled = second.select(F.col("b").alias("key")).unionByName(centers.select(F.col("center").alias("key")))
+    third = links_among(pairs_with_like_departures(departing, settled, percent))
+    component = stored(connected_components(first.unionByName(second).unionByName(third)))
 
     # The smallest doc_id of each component, by way of its classes.
     named = stored(classes.join(component, F.col("key") == F.col("node"), "left").select(
