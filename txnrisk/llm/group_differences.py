@@ -18,7 +18,8 @@ def departures(members: DataFrame) -> DataFrame:
     """``members`` (group, key, hashes) with n, the set's size, and ``departure``: the hashes in which
     it differs from what over half of its group has, then a null that all members share."""
     size = members.groupBy("group").agg(F.count("*").alias("members"))
-    held = members.select("group", F.explode("hashes").alias("hash")).groupBy("group", "hash").agg(F.count("*").alias("holders"))
+    held = (members.select("group", F.explode("hashes").alias("hash")).groupBy("group", "hash").agg(F.count("*").alias("holders"))
+            .where("holders > 1"))
     # At most twice as many as an average set of the group has.
     usual = held.join(size, "group").where(2 * F.col("holders") > F.col("members")).groupBy("group").agg(F.collect_list("hash").alias("usual"))
     common = F.coalesce("usual", F.array().cast("array<long>"))
