@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pytest
@@ -117,6 +118,34 @@ def test_packing(docs, no_docs):
     assert packing.pack_texts(no_docs, definition).count() == 0
 
 
+def library_pieces(definition: bytes, doc_id: int, text: str | None) -> set[tuple]:
+    ids = tokenizers.Tokenizer.from_str(definition.decode()).encode(text or "", add_special_tokens=False).ids + [1]
+    cut = [(piece, at, ids[at:at + 4096]) for piece, at in enumerate(range(0, len(ids), 4096))]
+    return {(doc_id, piece, at, len(part), zlib.crc32(np.array(part, "<u4").tobytes())) for piece, at, part in cut}
+
+
+def test_pieces_match_the_library(docs):
+    definition = tokenizer_file("word_bpe_49k.json")
+    found = {tuple(r) for r in packing.tokenised_pieces(docs.where("doc_id IS NOT NULL"), definition).collect()}
+    assert found == set().union(*(library_pieces(definition, i, text) for i, text in enumerate(TEXTS)))
+
+
+@pytest.mark.parametrize("lengths", [
+    [98] * 700 + [2] * 700,  # every small piece is needed to fill a gap, wherever it was dealt
+    [int(n) for n in np.random.default_rng(3).geometric(0.07, 2000).clip(1, 100)],
+], ids=["small gaps", "mostly short"])
+def test_partitions_together_need_no_more_sequences_than_the_bound(spark, lengths):
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(lengths)], packing.PIECES)
+    rows = packing.pack(pieces, capacity=100, partition_rows=200).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in rows) == list(enumerate(lengths))
+    filled = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == filled.get(r["sequence_id"], 0)
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert all(filled[r["sequence_id"]] == r["filled"] <= 100 for r in rows)
+    assert len(filled) == packing.fewest_sequences(np.array(lengths), np.ones(len(lengths), np.int64), 100)
+
+
 def test_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(4)
     for _ in range(50):

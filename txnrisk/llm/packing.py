@@ -1,12 +1,16 @@
 """Packing tokenised documents into fixed-length training sequences.
 
 Partitions of documents are packed by best-fit decreasing. Dual feasible functions give a lower
-bound on the sequences that any packing needs; while the sequences with room left exceed that
-bound, their documents are exchanged between partitions and packed again.
+bound on the sequences that any packing needs, which certifies the count of each partition and of
+all together. While all together exceed their bound, the documents of sequences with room left are
+exchanged between partitions and packed again.
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,10 +27,9 @@ from txnrisk.llm.vocabularies import Memory, byte_symbols, once_per_process, tok
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 PIECES_PER_PARTITION = 10_000
-FULL_ENOUGH = 0.97
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PACKED = f"{PIECES}, sequence_id long, offset long, filled long"
+PACKED = f"{PIECES}, sequence_id long, offset long, filled long, certified boolean"
 
 
 class WordTokenizer:
@@ -129,47 +132,55 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, partition_rows: int = PIECES_PER_PARTITION) -> DataFrame:
-    """``pieces`` with sequence_id, offset and filled (tokens in the sequence).
+    """``pieces`` with sequence_id, offset, filled (tokens in the sequence) and certified (whether
+    the pieces packed together with this one provably need as many sequences as they got).
 
-    Each round deals the open pieces to partitions at random. Sequences less than FULL_ENOUGH
-    full are opened again for the next round, unless they are provably as few as possible, all
-    fitted in one partition, or the last exchange saved none.
+    Each round deals the open pieces to partitions at random. Full sequences are settled. Those
+    with any room left, in whichever partition, are opened again for the next round, unless they
+    are provably as few as possible or all fitted in one partition. A round that saves no
+    sequence is the last, and its pieces stay where they were before it.
     """
 
     def pack_partition(number: int):
         def run(key: tuple, table: pa.Table) -> pa.Table:
-            sequence, offset, filled = best_fit_decreasing(table["length"].to_numpy(), capacity)
+            lengths = table["length"].to_numpy()
+            sequence, offset, filled = best_fit_decreasing(lengths, capacity)
+            certified = len(filled) <= fewest_sequences(lengths, np.ones(len(lengths), np.int64), capacity)
             first = (number << 56) + (key[0].as_py() << 24)
-            return table.drop_columns(["part"]).append_column("sequence_id", pa.array(first + sequence)).append_column(
-                "offset", pa.array(offset)).append_column("filled", pa.array(filled[sequence]))
+            columns = {"sequence_id": first + sequence, "offset": offset, "filled": filled[sequence],
+                       "certified": np.full(len(lengths), certified)}
+            table = table.drop_columns(["part"])
+            for name, values in columns.items():
+                table = table.append_column(name, pa.array(values))
+            return table
         return run
 
-    settled, open_pieces, before, number = [], pieces, None, 0
-    while True:
+    settled, open_pieces, roomy, before = [], pieces, None, math.inf
+    for number in itertools.count():
         partitions = max(1, round(open_pieces.count() / partition_rows))
         part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32", F.lit(number)), F.lit(partitions)).alias("part")
         packed = stored(open_pieces.select("*", part).groupBy("part").applyInArrow(pack_partition(number), PACKED))
-        loose = F.col("filled") < FULL_ENOUGH * capacity
-        histogram = packed.where(loose).groupBy("length").agg(
+        if packed.where("offset = 0").count() >= before:
+            settled.append(roomy)
+            break
+        settled.append(packed.where(F.col("filled") == capacity))
+        roomy = packed.where(F.col("filled") < capacity)
+        histogram = roomy.groupBy("length").agg(
             F.count("*").alias("n"), F.count(F.when(F.col("offset") == 0, 1)).alias("sequences")).toPandas()
-        sequences = int(histogram["sequences"].sum())
+        before = int(histogram["sequences"].sum())
         bound = fewest_sequences(histogram["length"].to_numpy(np.int64), histogram["n"].to_numpy(np.int64), capacity)
-        if partitions == 1 or sequences <= bound or (before is not None and sequences >= before):
-            settled.append(packed)
+        if partitions == 1 or before <= bound:
+            settled.append(roomy)
             break
-        settled.append(packed.where(~loose))
-        open_pieces, before, number = packed.where(loose).select(*pieces.columns), sequences, number + 1
-    result = settled[0]
-    for more in settled[1:]:
-        result = result.unionByName(more)
-    return result
+        open_pieces = roomy.select(*pieces.columns)
+    return functools.reduce(DataFrame.unionByName, settled)
 
 
 def pack_texts(docs: DataFrame, definition: bytes) -> DataFrame:
     """Tokenise the texts of ``docs`` and pack them.
 
-    Returns a row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset and
-    filled. Null and empty texts are a lone end mark. Repeated rows and rows without doc_id are
+    Returns a row per piece: doc_id, piece, start, length, ids_crc32, sequence_id, offset,
+    filled and certified. Null and empty texts are a lone end mark. Repeated rows and rows without doc_id are
     packed like any other; further columns are ignored.
     """
     return pack(stored(tokenised_pieces(docs, definition)))
