@@ -183,7 +183,9 @@ def test_near_copies_are_no_boilerplate(spark):
 def test_quality_rules(docs, no_docs):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
     assert found[0]["kept"] and not any(found[i]["kept"] for i in (3, 4, 5, 6))
-    assert quality_rules.judge(no_docs).count() == 0 and quality_rules.drop_poor_texts(docs).columns == docs.columns
+    left = quality_rules.drop_poor_texts(docs)
+    assert sorted(left.select("doc_id").collect()) == sorted(quality_rules.judge(docs).where("kept").select("doc_id").collect())
+    assert quality_rules.judge(no_docs).count() == 0 and left.columns == docs.columns
 
 
 def test_repeated_words(spark):

@@ -191,11 +191,14 @@ def judge(docs: DataFrame, min_posterior: float = 0.5) -> DataFrame:
 
 
 def drop_poor_texts(docs: DataFrame, min_posterior: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps, with all their columns."""
+    """The rows of ``docs`` that ``judge`` keeps, with all their columns.
+
+    The rows are stored with their votes before any is dropped, so each text is measured once.
+    """
     judged = let(text_stats(F.col("text")), lambda stats: F.when(~base_failed(stats), votes(stats)))
-    model = fit_votes(docs.select(judged.alias("votes")).where("votes IS NOT NULL"))
-    return docs.where(let(text_stats(F.col("text")), lambda stats: ~base_failed(stats) & (
-        let(votes(stats), model.posterior) >= min_posterior)))
+    passed = stored(docs.select(F.struct("*").alias("doc"), judged.alias("votes"))).where("votes IS NOT NULL")
+    model = fit_votes(passed)
+    return passed.where(model.posterior(F.col("votes")) >= min_posterior).select("doc.*")
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
