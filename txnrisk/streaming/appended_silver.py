@@ -13,7 +13,7 @@ from txnrisk.streaming.sinks import run_until_caught_up, start
 
 
 def append_only_silver(spark: SparkSession, source: str, prior: DataFrame, corrections: DataFrame, lakehouse: Lakehouse,
-                       files_per_batch: int = 1, most_deliveries: int = MOST_DELIVERIES) -> DataFrame:
+                       files_per_batch: int | None = None, most_deliveries: int = MOST_DELIVERIES) -> DataFrame:
     """Silver as readers see it after the snapshot ``prior``, the landing stream and a delivery of
     ``corrections``, each winning over what came before it.
 
