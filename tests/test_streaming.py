@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 
 from txnrisk.schemas import LANDING, STATUS_UPDATES
 from txnrisk.sources.lakehouse import Lakehouse
@@ -145,3 +146,17 @@ def test_more_files_per_batch_same_silver(spark, scratch_dir):
     many = ls.stream_landing_to_silver(spark, src, Lakehouse(spark, scratch_dir + "/many"), files_per_batch=3)
     cols = [c for c in one.columns if c != "IngestionTimestamp"]
     assert sorted(map(str, one.select(cols).collect())) == sorted(map(str, many.select(cols).collect()))
+
+
+@pytest.mark.parametrize("stream, table", [
+    (ls.stream_landing_to_silver, ls.SILVER_STREAM_TABLE), (ls.stream_dedup_first_seen, ls.FIRST_SEEN_TABLE),
+    (ls.stream_status_counts, ls.STATUS_COUNTS_TABLE), (ls.stream_late_row_monitor, ls.LATE_MONITOR_TABLE)])
+def test_long_backlog_takes_few_batches(spark, scratch_dir, monkeypatch, stream, table):
+    folder = scratch_dir + "/arrivals"
+    for seq, rows in enumerate((FILE_A, FILE_B, FILE_C, FILE_A, FILE_C)):
+        src = _drop(spark, folder, seq, rows)
+    monkeypatch.setattr(ls, "MOST_BATCHES", 2)
+    few, one = Lakehouse(spark, scratch_dir + "/few"), Lakehouse(spark, scratch_dir + "/one")
+    found, expected = (stream(spark, src, lake, **how).drop("IngestionTimestamp") for lake, how in ((few, {}), (one, {"files_per_batch": 1})))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert few.read(f"{table}_batches").count() == 2 and one.read(f"{table}_batches").count() == 5
