@@ -160,3 +160,15 @@ def test_long_backlog_takes_few_batches(spark, scratch_dir, monkeypatch, stream,
     found, expected = (stream(spark, src, lake, **how).drop("IngestionTimestamp") for lake, how in ((few, {}), (one, {"files_per_batch": 1})))
     assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
     assert few.read(f"{table}_batches").count() == 2 and one.read(f"{table}_batches").count() == 5
+
+
+def test_hourly_gold_drops_the_same_rows_with_more_files_per_batch(spark, scratch_dir):
+    folder = scratch_dir + "/arrivals"
+    # Each day's file has a row for that day and one for 1 March, whose hour closes with the file of 4 March.
+    for day in range(1, 9):
+        rows = [(day, 1, 0.5, 1.0, f"2026-03-{day:02d} 10:00:00", "Approved", f"{day}.csv", _t(day, 12)),
+                (100 + day, 1, 0.5, 1.0, "2026-03-01 10:30:00", "Approved", f"{day}.csv", _t(day, 12))]
+        src = _drop(spark, folder, day, rows)
+    gold = [ls.stream_windowed_gold_with_watermark(spark, src, Lakehouse(spark, f"{scratch_dir}/{n}"), files_per_batch=n) for n in (1, 4, 8)]
+    counts = [{r["HourStart"]: r["TotalTransactionCount"] for r in g.collect()} for g in gold]
+    assert counts[0] == counts[1] == counts[2] and counts[0][dt.datetime(2026, 3, 1, 10)] == 5
