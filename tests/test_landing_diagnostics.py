@@ -41,3 +41,8 @@ def test_parse_rules(spark):
             dt.datetime(2026, 3, 1, 10, 11, 12, 123456), None]
     assert [g if g is None else g.replace(tzinfo=None) for g in got] == want
     assert utc
+
+
+def test_conflicting_duplicates_move_rows_once(spark, sf001):
+    plan = landing.find_conflicting_duplicates(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1

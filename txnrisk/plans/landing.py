@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import known_status, parse_transaction_date, status_key, utc_day
@@ -246,12 +246,15 @@ SELECT *, count(*) AS Copies FROM risk_landing GROUP BY ALL
 def find_conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction IDs that landed with more than one set of business values (corrections,
     re-sent rows), with how many versions, rows and files, and when they landed."""
-    landing = tables.landing(spark, data_dir).filter(F.col("TransactionID").isNotNull())
-    business = F.struct("CustomerID", "RiskScore", "TransactionAmount", "TransactionDate", "Status")
-    per_id = landing.groupBy("TransactionID").agg(
-        F.count_distinct(business).alias("Versions"),
+    # Rows are dealt by ID once. All further steps stay within an ID, so none moves rows again.
+    landing = tables.landing(spark, data_dir).filter(F.col("TransactionID").isNotNull()).repartition("TransactionID")
+    business = ["CustomerID", "RiskScore", "TransactionAmount", "TransactionDate", "Status"]
+    first_of = lambda *columns: F.row_number().over(Window.partitionBy("TransactionID", *columns).orderBy("LandedAt")) == 1
+    marked = landing.withColumn("_version", first_of(*business)).withColumn("_file", first_of("LandingFile"))
+    per_id = marked.groupBy("TransactionID").agg(
+        F.count_if("_version").alias("Versions"),
         F.count(F.lit(1)).alias("Rows"),
-        F.count_distinct("LandingFile").alias("Files"),
+        F.count_if(F.col("_file") & F.col("LandingFile").isNotNull()).alias("Files"),
         F.min("LandedAt").alias("FirstLandedAt"),
         F.max("LandedAt").alias("LastLandedAt"),
     )
