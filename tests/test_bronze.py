@@ -14,6 +14,7 @@ from txnrisk.operators.summarize import group_by_time_status
 from txnrisk.plans import bronze
 from txnrisk.functions import parse_transaction_date
 from txnrisk.schemas import BRONZE, LANDING
+from txnrisk.sources import landing_csv
 from txnrisk.sources.generator import gen_transactions
 from txnrisk.sources.lakehouse import Lakehouse
 from txnrisk.sources.landing_csv import read_landing_csv, write_landing_csv
@@ -186,3 +187,10 @@ def test_unseeded_runs_differ(spark):
     a = gen_transactions(spark, n=100)
     b = gen_transactions(spark, n=100)
     assert a.exceptAll(b).count() > 0
+
+
+def test_landing_files_stay_small(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(landing_csv, "MOST_ROWS_PER_FILE", 10)
+    landing_csv.write_landing_csv(spark.range(45).coalesce(1), scratch_dir + "/csv")
+    back = spark.read.option("header", "true").csv(scratch_dir + "/csv")
+    assert len(back.inputFiles()) == 5 and back.count() == 45
