@@ -176,3 +176,9 @@ def test_nightly_cycle(spark, which, request, scratch_dir):
     assert aside > 0
     assert_frames_equal(nightly.nightly_load_cycle(spark, data_dir, lakehouse=lake), gold)
     assert silver_by_day(lake).folders() == folders and lake.read("tbl_risk_transactions_quarantine").count() == aside
+
+
+def test_nightly_cycle_merges_into_silver_once(spark, odd, scratch_dir):
+    lake = Lakehouse(spark, scratch_dir + "/lake")
+    nightly.nightly_load_cycle(spark, odd, lakehouse=lake)
+    assert {r[0] for r in lake.read("silver_changed_groups").select("MergeNumber").distinct().collect()} == {1}

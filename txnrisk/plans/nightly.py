@@ -43,12 +43,15 @@ def nightly_load_cycle(spark: SparkSession, data_dir: str, lakehouse: Lakehouse
     pending = cut_lineage(pending_files(landing, lh.read(RUN_LOG_TABLE)).select(landing.columns))
     set_aside(lh, pending.where(~usable))
     waiting = pending.where(usable).select("TransactionID").distinct()
-    merge_silver(lh, silver_latest(landing.where(usable).join(waiting, "TransactionID", "left_semi"), started))
+    loaded = cut_lineage(silver_latest(landing.where(usable).join(waiting, "TransactionID", "left_semi"), started))
 
+    # Loaded rows and stored ones with an outdated status go into silver in one merge, as each merge rewrites the days it touches.
     codes = canonical_codes(spark, data_dir)
     applied = latest_update(recognised_updates(spark, data_dir, codes))
-    outdated = silver_by_day(lh).read().join(applied, "TransactionID").where(~F.col("Status").eqNullSafe(F.col("AppliedCode")))
-    merge_silver(lh, outdated.withColumn("Status", F.col("AppliedCode")).select(SILVER_COLUMNS))
+    current = F.coalesce("AppliedCode", "Status")
+    outdated = silver_by_day(lh).read().join(loaded.select("TransactionID"), "TransactionID", "left_anti").join(
+        applied, "TransactionID").where(~F.col("Status").eqNullSafe(current))
+    merge_silver(lh, loaded.join(applied, "TransactionID", "left").unionByName(outdated).withColumn("Status", current).select(SILVER_COLUMNS))
     gold = refresh_gold(lh)
     record_runs(lh, pending, started)
     return gold
