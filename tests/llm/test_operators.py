@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from txnrisk.llm import (byte_bpe, exact_dedup, host_reputation, line_dedup, near_dedup, packing, quality_ranking,
@@ -237,3 +238,11 @@ def test_run_index_finds_every_repeated_window():
                     expected[-1].append(p)
                 seen.add(string[p:p + 4])
         assert [found.tolist() for found in run_index.repeated_windows(strings, 4)] == expected
+
+
+def test_quality_ranking_learns_from_every_labelled_text(spark):
+    # Two good texts among 50,000 poor ones.
+    texts = spark.range(50_002).selectExpr("array(if(id < 2, 1D, 0D), 0.5D) features", "id < 2 good")
+    score = quality_ranking.fit_ranking(texts).score(F.col("features"))
+    found = texts.groupBy("good").agg(F.min(score).alias("low"), F.max(score).alias("high")).collect()
+    assert all(r["low"] >= 0.3 if r["good"] else r["high"] < 0.3 for r in found) and len(found) == 2
