@@ -18,6 +18,9 @@ from txnrisk.functions.util import as_col
 
 PARSED_DATE = "_ParsedDate"
 
+# Rows that a task groups at once; a few hundred bytes each.
+ROWS_PER_PARTITION = 250_000
+
 
 def _keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column]) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
@@ -83,10 +86,21 @@ def first_versions(landing: DataFrame) -> DataFrame:
     return keep_min(rows, "TransactionID", LATEST_VERSION_ORDER)
 
 
+def in_small_partitions(df: DataFrame) -> DataFrame:
+    """``df`` dealt to partitions of about ROWS_PER_PARTITION rows, equal rows to the same one.
+
+    Grouping nearly distinct rows keeps all rows of a task in memory, and an input split can
+    have millions. Counting the rows of a stored table reads only its files' footers.
+    """
+    # Equal doubles can differ in their bits (0.0 and -0.0), so they don't decide.
+    exact = [f.name for f in df.schema.fields if f.dataType.typeName() not in ("double", "float")]
+    return df.repartition(df.count() // ROWS_PER_PARTITION + 1, *exact)
+
+
 def count_copies(df: DataFrame, name: str = "Copies") -> DataFrame:
     """Distinct rows over all columns with the number of copies of each.
 
-    Nulls equal nulls and NaN equals NaN (Spark's grouping semantics); a hash aggregate
-    with map-side combining, so heavily repeated rows shrink before the shuffle.
+    Nulls equal nulls and NaN equals NaN (Spark's grouping semantics). Rows move once; copies
+    of one row are counted as they arrive, so even very many take no memory.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+    return in_small_partitions(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
