@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from txnrisk.operators import dedup
+from txnrisk.plans.landing import profile_columns
 
 
 def _largest_partition(df) -> int:
@@ -18,3 +19,10 @@ def test_copies_are_counted_in_small_partitions(spark, monkeypatch):
     counted = dedup.count_copies(rows)
     assert {(r["k"], r["Copies"]) for r in counted.collect()} == {(k, 2) for k in range(1000)}
     assert _largest_partition(counted) < 200
+
+
+def test_columns_are_profiled_in_small_partitions(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 100)
+    rows = spark.range(2000).select("id", F.lit("a").alias("same")).coalesce(1)
+    assert _largest_partition(dedup.in_small_partitions(rows)) < 200
+    assert {tuple(r) for r in profile_columns(rows).collect()} == {("id", 2000, 0, 2000, 0), ("same", 2000, 0, 1, 0)}

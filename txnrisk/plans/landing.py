@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import known_status, parse_transaction_date, status_key, utc_day
 from txnrisk.functions.dates import MICROS_PER_DAY, hours_between
-from txnrisk.operators.dedup import count_copies, latest_versions
+from txnrisk.operators.dedup import count_copies, in_small_partitions, latest_versions
 from txnrisk.plans import sql_fragments as q
 from txnrisk.schemas import BRONZE_HEADER, LANDING
 from txnrisk.sources import tables
@@ -135,16 +135,16 @@ def _value_text(field):
 def profile_columns(df: DataFrame) -> DataFrame:
     """Rows, nulls, distinct non-null values and NaNs of every column of ``df``.
 
-    Columns are unpivoted into (column, value) pairs and counted by value first, so the
-    shuffle carries each distinct value once per map task and every column is profiled in
-    the same pass."""
+    Columns are unpivoted into (column, value) pairs and counted by value first, so a
+    frequent value moves once per partition and every column is profiled in the same pass.
+    The values of a partition are held in memory, so partitions are small."""
     pairs = F.explode(F.array(*[
         F.struct(F.lit(f.name).alias("ColumnName"), _value_text(f).alias("Value"),
                  (F.isnan(F.col(f.name)) if f.dataType.typeName() == "double" else F.lit(False))
                  .alias("IsNaN"))
         for f in df.schema.fields
     ])).alias("p")
-    by_value = df.select(pairs).select("p.*").groupBy("ColumnName", "Value", "IsNaN").agg(
+    by_value = in_small_partitions(df).select(pairs).select("p.*").groupBy("ColumnName", "Value", "IsNaN").agg(
         F.count(F.lit(1)).alias("n"))
     return by_value.groupBy("ColumnName").agg(
         F.sum("n").alias("RowCount"),
