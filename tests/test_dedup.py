@@ -26,3 +26,13 @@ def test_columns_are_profiled_in_small_partitions(spark, monkeypatch):
     rows = spark.range(2000).select("id", F.lit("a").alias("same")).coalesce(1)
     assert _largest_partition(dedup.in_small_partitions(rows)) < 200
     assert {tuple(r) for r in profile_columns(rows).collect()} == {("id", 2000, 0, 2000, 0), ("same", 2000, 0, 1, 0)}
+
+
+def test_versions_are_sorted_after_they_are_dealt(spark, capsys):
+    rows = spark.range(100).select((F.col("id") % 50).alias("k"), "id")
+    latest = dedup.keep_max(rows, "k", ["id"])
+    capsys.readouterr()
+    latest.explain()
+    above, exchange, below = capsys.readouterr().out.partition("Exchange")
+    assert exchange and "Sort" in above and "Sort" not in below
+    assert {tuple(r) for r in latest.collect()} == {(k, k + 50) for k in range(50)}

@@ -1,9 +1,9 @@
 """Keeping one row per key.
 
-Picking a version is ``row_number() == 1`` over the key in version order. Spark plans that
-as a partial top-1 per key on the map side (``WindowGroupLimit``) before the shuffle, so
-a key holding many rows is reduced to one row per map task first, and the final pick
-sorts only those survivors.
+Picking a version is ``row_number() == 1`` over the key in version order. Most keys have one
+or two rows, so sorting them before they move would remove little and hold a whole input split
+in memory. Rows are therefore dealt by key first and sorted once, in partitions whose size
+Spark bounds; a key with very many rows spills to disk while it is sorted.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ ROWS_PER_PARTITION = 250_000
 def _keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column]) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+    return df.repartition(*keys).withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
 def keep_max(df: DataFrame, keys: Sequence[str] | str, order: Sequence) -> DataFrame:
