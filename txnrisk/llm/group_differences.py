@@ -8,6 +8,8 @@ departures do, so similar sets need departures that largely agree.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def most_typical(departing: DataFrame) -> DataFrame:
     return departing.groupBy("group").agg(F.min(F.struct(F.size("departure"), "key"))["key"].alias("center"))
 
 
-def pairs_with_like_departures(departing: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+def pairs_with_like_departures(departing: DataFrame, settled: DataFrame, percent: int,
+                               store: Callable[[DataFrame], DataFrame] = stored) -> DataFrame:
     """Pairs of keys a, b of one group among which are all with a similarity of ``percent`` %, but for
     pairs of two ``settled`` keys.
 
@@ -52,7 +55,7 @@ def pairs_with_like_departures(departing: DataFrame, settled: DataFrame, percent
     reach = F.floor((100 - percent) * F.col("n") / percent).cast("int") + 1
     placed = found.where(reach > alone).select("group", "key", "n", "size", alone.alias("alone"), F.posexplode(F.slice("rarest", 1, reach - alone)))
     settled = settled.select(F.col("key").alias("settled")).distinct()
-    placed = stored(placed.join(settled, F.col("key") == F.col("settled"), "left").select(
+    placed = store(placed.join(settled, F.col("key") == F.col("settled"), "left").select(
         "group", "key", "n", "size", (F.col("size") - F.col("alone") - F.col("pos")).alias("left"), F.col("col")["hash"].alias("hash"),
         F.col("settled").isNotNull().alias("settled")))
 

@@ -13,14 +13,14 @@ and near copies have most of their bands in common.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.shingles import MinHash, Shingler, band_hashes
-from txnrisk.llm.tables import let, read_table, stored
+from txnrisk.llm.tables import let, read_table, stored, stored_for_now
 from txnrisk.llm.vocabularies import once_per_process
 
 # Common short lines of ordinary text stand on somewhat less of a site's pages.
@@ -61,18 +61,18 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["host", "page", "lines", "bands"])
 
 
-def weighted_pages(docs: DataFrame, host: str = "source") -> DataFrame:
+def weighted_pages(docs: DataFrame, host: str = "source", store: Callable[[DataFrame], DataFrame] = stored) -> DataFrame:
     """host, lines (hashes of the distinct ones that are not blank) and weight of every different
     page of a host. The weights of a group of near copies add up to about one."""
     lines = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda line: F.trim(line) != ""), lambda line: F.xxhash64(line)))
     page = docs.select(F.xxhash64(F.coalesce(host, F.lit(""))).alias("host"), F.xxhash64("text").alias("page"), lines.alias("lines"), "text")
-    pages = stored(page.mapInArrow(_banded, "host long, page long, lines array<long>, bands array<long>").dropDuplicates(["host", "page"]))
+    pages = store(page.mapInArrow(_banded, "host long, page long, lines array<long>, bands array<long>").dropDuplicates(["host", "page"]))
 
     bands = pages.select("host", "page", F.explode("bands").alias("band"))
-    shared = stored(bands.groupBy("host", "band").agg(F.count("*").alias("n")).where("n > 1"))
+    shared = store(bands.groupBy("host", "band").agg(F.count("*").alias("n")).where("n > 1"))
     alike = bands.join(shared, ["host", "band"]).groupBy("host", "page").agg(F.sort_array(F.collect_list("n"), asc=False).alias("n")).where(
         F.size("n") >= COMMON_BANDS).select("host", "page", F.col("n")[COMMON_BANDS - 1].alias("alike"))
-    return stored(pages.drop("bands").join(alike, ["host", "page"], "left").select("host", "lines", (1 / F.coalesce("alike", F.lit(1))).alias("weight")))
+    return store(pages.drop("bands").join(alike, ["host", "page"], "left").select("host", "lines", (1 / F.coalesce("alike", F.lit(1))).alias("weight")))
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float = MAX_SHARE) -> DataFrame:
@@ -82,13 +82,14 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", max_share: float =
     for boilerplate because it was fetched or changed often. A host has at most (mean lines a
     page / max_share) such lines.
     """
-    pages = weighted_pages(docs, host)
-    totals = pages.groupBy("host").agg(F.sum("weight").alias("pages"))
-    lines = pages.select("host", "weight", F.explode("lines").alias("line"))
-    frequent = lines.groupBy("host", "line").agg(F.sum("weight").alias("n")).where("n > 1")
-    return stored(
-        frequent.join(totals, "host").where(_surely_above(max_share, F.col("n"), F.col("pages")))
-        .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
+    with stored_for_now(docs.sparkSession) as store:
+        pages = weighted_pages(docs, host, store)
+        totals = pages.groupBy("host").agg(F.sum("weight").alias("pages"))
+        lines = pages.select("host", "weight", F.explode("lines").alias("line"))
+        frequent = lines.groupBy("host", "line").agg(F.sum("weight").alias("n")).where("n > 1")
+        return stored(
+            frequent.join(totals, "host").where(_surely_above(max_share, F.col("n"), F.col("pages")))
+            .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
 
 
 def _without_boilerplate(docs: DataFrame, found: DataFrame, host: str) -> DataFrame:

@@ -15,7 +15,7 @@ matters is lost.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.components import connected_components
 from txnrisk.llm.group_differences import departures, most_typical, pairs_with_like_departures
 from txnrisk.llm.shingles import MinHash, Shingler, band_hashes, odd_sketch
-from txnrisk.llm.tables import read_table, stored
+from txnrisk.llm.tables import read_table, stored, stored_for_now
 from txnrisk.llm.vocabularies import once_per_process
 
 SHINGLE_WORDS = 3
@@ -111,7 +111,8 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * common >= percent * (both - common)).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT,
+                    store: Callable[[DataFrame], DataFrame] = stored) -> DataFrame:
     """For each row of ``docs``: doc_id, n_shingles, component_id and kept.
 
     Texts are linked when at least ``percent`` % of the shingles that either has are in both.
@@ -119,43 +120,43 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     has it is kept. Null, empty and blank texts have no shingles and are linked with nothing.
     Rows without doc_id take part and get their component's smallest doc_id; with none in it,
     component_id is null and the rows are kept. Rows repeating a kept doc_id are kept. Other
-    columns are ignored.
+    columns are ignored. ``store`` keeps intermediate tables, which the result still reads.
     """
-    rows = stored(banded_sets(docs, width, bands_for(percent)))
-    classes = stored(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
+    rows = store(banded_sets(docs, width, bands_for(percent)))
+    classes = store(rows.where("key IS NOT NULL").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
 
     banded = classes.select("key", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.min("key").alias("center"), F.count("*").alias("n")).where("n > 1"))
+    shared = store(banded.groupBy("band").agg(F.min("key").alias("center"), F.count("*").alias("n")).where("n > 1"))
     meetings = banded.join(shared, "band").where("key <> center").select(F.col("center").alias("a"), F.col("key").alias("b"))
-    members = stored(connected_components(meetings).select(F.col("component").alias("group"), F.col("node").alias("key")))
+    members = store(connected_components(meetings, store).select(F.col("component").alias("group"), F.col("node").alias("key")))
 
     # The texts of these classes are read again, for their full sets and sketches.
     involved = rows.join(members.select("key"), "key", "left_semi").select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(involved, docs["doc_id"].eqNullSafe(involved["doc_id"]), "left_semi")
-    sets = stored(sketched_sets(texts, width).dropDuplicates(["key"]))
-    sketches = stored(sets.select("key", F.size("hashes").alias("n"), *[F.col("odd")[i].alias(c) for i, c in enumerate(SKETCH_COLUMNS)]))
+    sets = store(sketched_sets(texts, width).dropDuplicates(["key"]))
+    sketches = store(sets.select("key", F.size("hashes").alias("n"), *[F.col("odd")[i].alias(c) for i, c in enumerate(SKETCH_COLUMNS)]))
     side = lambda name: sketches.select(*[F.col(c).alias(f"{c}_{name}") for c in ("key", "n", *SKETCH_COLUMNS)])
 
     def links_among(pairs: DataFrame) -> DataFrame:
         possible = (pairs.join(side("a"), F.col("a") == F.col("key_a")).join(side("b"), F.col("b") == F.col("key_b"))
                     .where(_may_be_similar(percent)).select("a", "b"))
-        return stored(confirmed(stored(possible), sets, percent))
+        return store(confirmed(store(possible), sets, percent))
 
     first = links_among(members.where("key <> group").select(F.col("group").alias("a"), F.col("key").alias("b")))
     unsettled = (members.join(first, F.col("key") == F.col("b"), "left").groupBy("group").agg(F.count("*").alias("n"), F.count("b").alias("linked"))
                  .where("n > 2 AND linked < n - 1"))
-    departing = stored(departures(stored(members.join(unsettled, "group", "left_semi").join(sets.select("key", "hashes"), "key"))))
-    centers = stored(most_typical(departing))
+    departing = store(departures(store(members.join(unsettled, "group", "left_semi").join(sets.select("key", "hashes"), "key"))))
+    centers = store(most_typical(departing))
     second = links_among(departing.join(centers, "group").where("key <> center").select(F.col("center").alias("a"), F.col("key").alias("b")))
     settled = second.select(F.col("b").alias("key")).unionByName(centers.select(F.col("center").alias("key")))
-    third = links_among(pairs_with_like_departures(departing, settled, percent))
-    component = stored(connected_components(first.unionByName(second).unionByName(third)))
+    third = links_among(pairs_with_like_departures(departing, settled, percent, store))
+    component = store(connected_components(first.unionByName(second).unionByName(third), store))
 
     # The smallest doc_id of each component, by way of its classes.
-    named = stored(classes.join(component, F.col("key") == F.col("node"), "left").select(
+    named = store(classes.join(component, F.col("key") == F.col("node"), "left").select(
         "key", "doc_id", F.coalesce("component", "key").alias("component")))
-    smallest = stored(named.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    by_class = stored(named.join(smallest, "component").select("key", "component_id"))
+    smallest = store(named.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    by_class = store(named.join(smallest, "component").select("key", "component_id"))
     component_id = F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return rows.select("doc_id", "n_shingles", "key").join(by_class, "key", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept"))
@@ -173,6 +174,7 @@ def keep_one_of_each(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     # Numbers from 2**62 on, so that rows with an ordinary doc_id come first.
     by_text = F.xxhash64(docs["text"]).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.coalesce(docs["doc_id"], by_text).alias("doc_id"))
-    groups = stored(near_duplicates(rows.select("doc_id", F.col("row")["text"].alias("text")), width, percent))
+    with stored_for_now(docs.sparkSession) as store:
+        groups = stored(near_duplicates(rows.select("doc_id", F.col("row")["text"].alias("text")), width, percent, store))
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     return rows.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("row.*")

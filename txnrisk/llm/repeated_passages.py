@@ -10,7 +10,7 @@ into run-length indexes, one per group of markers, that find the windows met bef
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.run_index import repeated_windows
 from txnrisk.llm.shingles import mixed
-from txnrisk.llm.tables import read_table, stored
+from txnrisk.llm.tables import read_table, stored, stored_for_now
 
 WINDOW = 100
 MARKER = 32
@@ -130,10 +130,10 @@ def _identified(docs: DataFrame) -> DataFrame:
                        F.coalesce(F.hash("text"), F.lit(0)).alias("version"), "text")
 
 
-def _later_copies(found: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Of rows equal in ``keys``: the first by doc, version and start, and all later ones."""
+def _later_copies(found: DataFrame, keys: list[str], store: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Of rows equal in ``keys``: the first by doc, version and start, and all later ones. ``store`` keeps what both need."""
     place = F.struct("doc", "version", "start")
-    groups = stored(found.groupBy(*keys, "windows").agg(F.min(place).alias("first"), F.max("periodic").alias("periodic"), F.count("*").alias("copies")))
+    groups = store(found.groupBy(*keys, "windows").agg(F.min(place).alias("first"), F.max("periodic").alias("periodic"), F.count("*").alias("copies")))
     firsts = groups.select(*keys, "windows", "periodic", "first.*")
     again = found.join(groups.where("copies > 1").select(*keys, "windows", "first"), [*keys, "windows"]).where(place != F.col("first"))
     return firsts, again.select("doc", "version", "start", (F.col("start") + F.col("windows") + (WINDOW - 1)).alias("end"))
@@ -199,32 +199,38 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def stripped_texts(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """doc, version and ``columns`` of every text that loses something. They can use n_removed, n_spans, kept
-    (bytes) and kept_text; what they don't use is not stored."""
-    texts = _identified(docs)
-    repeated = stored(texts.select("text").mapInArrow(_markers, "marker long").groupBy("marker").count().where("count > 1").select("marker"))
+    (bytes) and kept_text; what they don't use is not stored. Intermediate tables, which hold most texts
+    again, are removed before the result is used."""
+    with stored_for_now(docs.sparkSession) as store:
+        return stored(_stripped(_identified(docs), store).select("doc", "version", *columns))
+
+
+def _stripped(texts: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """doc, version and what ``_strip`` gives for every text that loses something."""
+    repeated = store(texts.select("text").mapInArrow(_markers, "marker long").groupBy("marker").count().where("count > 1").select("marker"))
     # Markers are short and evenly spread, so they can be looked up where sorting all stretches would cost more.
-    found = stored(texts.mapInArrow(_all_stretches, STRETCH).join(repeated.hint("shuffle_hash"), "marker"))
-    firsts, copies = _later_copies(found, ["marker", "content"])
-    copies = stored(copies)
+    found = store(texts.mapInArrow(_all_stretches, STRETCH).join(repeated.hint("shuffle_hash"), "marker"))
+    firsts, copies = _later_copies(found, ["marker", "content"], store)
+    copies = store(copies)
 
-    groups = stored(firsts.groupBy("marker").agg(F.count("*").alias("different"), F.max("periodic").alias("periodic"))
-                    .where("different > 1 OR periodic").drop("periodic"))
+    groups = store(firsts.groupBy("marker").agg(F.count("*").alias("different"), F.max("periodic").alias("periodic"))
+                   .where("different > 1 OR periodic").drop("periodic"))
     partly = firsts.join(groups, "marker").groupBy("doc", "version").agg(
         F.collect_list(F.when(F.col("different") <= LARGE_GROUP, F.struct("marker", "start", "windows"))).alias("small"),
         F.collect_list(F.when(F.col("different") > LARGE_GROUP, F.struct("marker", "start", "windows"))).alias("large"))
-    affected = copies.select("doc", "version").distinct().join(stored(partly), ["doc", "version"], "full")
-    affected = stored(texts.join(affected, ["doc", "version"]).dropDuplicates(["doc", "version"]))
+    affected = copies.select("doc", "version").distinct().join(store(partly), ["doc", "version"], "full")
+    affected = store(texts.join(affected, ["doc", "version"]).dropDuplicates(["doc", "version"]))
 
     lists = lambda name: affected.where(F.size(name) > 0).select("doc", "version", "text", F.col(name).alias("stretches"))
-    small = stored(lists("small").mapInArrow(_cut_out(False), CUT_OUT))
+    small = store(lists("small").mapInArrow(_cut_out(False), CUT_OUT))
     indexes = max(1, small.count() // STRETCHES_PER_INDEX)
     by_index = small.withColumn("index", F.pmod(F.xxhash64("marker"), F.lit(indexes))).groupBy("index").applyInArrow(_index, SPAN)
     windows = lists("large").mapInArrow(_cut_out(True), CUT_OUT).withColumn("periodic", F.lit(False))
-    _, by_window = _later_copies(stored(windows), ["marker", "bytes"])
+    _, by_window = _later_copies(store(windows), ["marker", "bytes"], store)
 
     spans = copies.unionByName(by_index).unionByName(by_window).groupBy("doc", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return stored(affected.select("doc", "version", "text").join(spans, ["doc", "version"]).mapInArrow(
-        _strip, "doc long, version int, n_removed long, n_spans long, kept binary, kept_text string").select("doc", "version", *columns))
+    return affected.select("doc", "version", "text").join(spans, ["doc", "version"]).mapInArrow(
+        _strip, "doc long, version int, n_removed long, n_spans long, kept binary, kept_text string")
 
 
 def strip_repeats(docs: DataFrame) -> DataFrame:
