@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from txnrisk.operators import dedup
+from txnrisk.operators.summarize import group_by_time_status
 from txnrisk.plans.landing import profile_columns
 
 
@@ -36,3 +37,17 @@ def test_versions_are_sorted_after_they_are_dealt(spark, capsys):
     above, exchange, below = capsys.readouterr().out.partition("Exchange")
     assert exchange and "Sort" in above and "Sort" not in below
     assert {tuple(r) for r in latest.collect()} == {(k, k + 50) for k in range(50)}
+
+
+def test_timestamps_are_grouped_in_small_partitions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 100)
+    silver = spark.range(2000).coalesce(1).select(
+        F.col("id").alias("TransactionID"), F.timestamp_seconds(F.col("id") % 1000).alias("TransactionDate"),
+        F.lit("Approved").alias("Status"), F.lit(1.5).alias("TransactionAmount"), F.lit(0.5).alias("RiskScore"))
+    gold = group_by_time_status(silver)
+    capsys.readouterr()
+    gold.explain()
+    below_first_sums = capsys.readouterr().out.rpartition("Aggregate")[2]
+    assert "Exchange hashpartitioning" in below_first_sums and ", 21)" in below_first_sums
+    assert gold.count() == 1000
+    assert {tuple(r)[1:] for r in gold.collect()} == {("Approved", 3.0, 0.5, 2)}

@@ -86,15 +86,16 @@ def first_versions(landing: DataFrame) -> DataFrame:
     return keep_min(rows, "TransactionID", LATEST_VERSION_ORDER)
 
 
-def in_small_partitions(df: DataFrame) -> DataFrame:
-    """``df`` dealt to partitions of about ROWS_PER_PARTITION rows, equal rows to the same one.
+def in_small_partitions(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt to partitions of about ROWS_PER_PARTITION rows, rows with equal ``keys`` to
+    the same one; without keys, equal rows.
 
     Grouping nearly distinct rows keeps all rows of a task in memory, and an input split can
     have millions. Counting the rows of a stored table reads only its files' footers.
     """
     # Equal doubles can differ in their bits (0.0 and -0.0), so they don't decide.
     exact = [f.name for f in df.schema.fields if f.dataType.typeName() not in ("double", "float")]
-    return df.repartition(df.count() // ROWS_PER_PARTITION + 1, *exact)
+    return df.repartition(df.count() // ROWS_PER_PARTITION + 1, *(keys or exact))
 
 
 def count_copies(df: DataFrame, name: str = "Copies") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import exact_mean, exact_sum, round_measure, utc_day
 from txnrisk.functions.util import as_col
+from txnrisk.operators.dedup import in_small_partitions
 
 
 def total_amount(column="TransactionAmount", scale: int = 2, exact: bool = True) -> Column:
@@ -47,12 +48,16 @@ def group_by_time_status(df: DataFrame, grain: str | None = None,
     """Gold risk totals per transaction time and exact Status text.
 
     ``grain=None`` groups by the full timestamp; ``grain='day'`` by the UTC calendar day
-    (column ``TxnDay``). Null keys form groups of their own. One hash aggregate with
-    partial aggregation before the shuffle.
+    (column ``TxnDay``). Null keys form groups of their own.
+
+    Most full timestamps have one or two rows, so the groups of a whole input split would be
+    held in memory at once. Rows are dealt to small partitions first and partly summed there;
+    dealing by ID as well spreads a frequent timestamp, such as midnight, over all of them.
     """
     measures = list(measures) if measures is not None else gold_measures()
     if grain is None:
-        return df.groupBy("TransactionDate", "Status").agg(*measures)
+        dealt_by = [c for c in ("TransactionDate", "Status", "TransactionID") if c in df.columns]
+        return in_small_partitions(df, *dealt_by).groupBy("TransactionDate", "Status").agg(*measures)
     if grain == "day":
         return df.groupBy(utc_day("TransactionDate").alias("TxnDay"), "Status").agg(*measures)
     raise ValueError("grain must be None or 'day'")
