@@ -51,3 +51,15 @@ def test_timestamps_are_grouped_in_small_partitions(spark, monkeypatch, capsys):
     assert "Exchange hashpartitioning" in below_first_sums and ", 21)" in below_first_sums
     assert gold.count() == 1000
     assert {tuple(r)[1:] for r in gold.collect()} == {("Approved", 3.0, 0.5, 2)}
+
+
+def test_landed_versions_are_sorted_in_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_SORT", 100)
+    landing = spark.range(4000).coalesce(1).select(
+        (F.col("id") % 2000).alias("TransactionID"), F.col("id").alias("CustomerID"), F.lit(0.5).alias("RiskScore"),
+        F.lit(1.5).alias("TransactionAmount"), F.lit("2026-03-01").alias("TransactionDate"), F.lit("Approved").alias("Status"),
+        F.lit("a.csv").alias("LandingFile"), F.timestamp_seconds("id").alias("LandedAt"))
+    latest, first = dedup.latest_versions(landing), dedup.first_versions(landing)
+    assert _largest_partition(latest) < 150 and _largest_partition(first) < 150
+    assert {(r["TransactionID"], r["CustomerID"]) for r in latest.collect()} == {(k, k + 2000) for k in range(2000)}
+    assert {(r["TransactionID"], r["CustomerID"]) for r in first.collect()} == {(k, k) for k in range(2000)}

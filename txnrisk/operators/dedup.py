@@ -2,8 +2,9 @@
 
 Picking a version is ``row_number() == 1`` over the key in version order. Most keys have one
 or two rows, so sorting them before they move would remove little and hold a whole input split
-in memory. Rows are therefore dealt by key first and sorted once, in partitions whose size
-Spark bounds; a key with very many rows spills to disk while it is sorted.
+in memory. Rows are therefore dealt by key first and sorted once; a key with very many rows
+spills to disk while it is sorted. Landed rows get more partitions than the session's number
+where that would leave too many rows in each.
 """
 
 from __future__ import annotations
@@ -20,29 +21,32 @@ PARSED_DATE = "_ParsedDate"
 
 # Rows that a task groups at once; a few hundred bytes each.
 ROWS_PER_PARTITION = 250_000
+# Landed rows that a task sorts at once. What it keeps is often written as one file, so not fewer.
+ROWS_PER_SORT = 1_000_000
 
 
-def _keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column]) -> DataFrame:
+def _keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column], partitions: int | None) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.repartition(*keys).withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
+    dealt = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
+    return dealt.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).drop("_pick")
 
 
-def keep_max(df: DataFrame, keys: Sequence[str] | str, order: Sequence) -> DataFrame:
+def keep_max(df: DataFrame, keys: Sequence[str] | str, order: Sequence, partitions: int | None = None) -> DataFrame:
     """One row per key: the row whose ``order`` values are largest, compared in turn.
 
     A null loses every comparison; NaN counts as the largest double. Columns keep their
-    names and order.
+    names and order. Rows are sorted in ``partitions`` partitions, by default as many as Spark chooses.
     """
-    return _keep_first(df, keys, [as_col(c).desc_nulls_last() for c in order])
+    return _keep_first(df, keys, [as_col(c).desc_nulls_last() for c in order], partitions)
 
 
-def keep_min(df: DataFrame, keys: Sequence[str] | str, order: Sequence) -> DataFrame:
+def keep_min(df: DataFrame, keys: Sequence[str] | str, order: Sequence, partitions: int | None = None) -> DataFrame:
     """One row per key: the row whose ``order`` values are smallest, compared in turn.
 
     A null loses every comparison (it is not taken as the smallest value).
     """
-    return _keep_first(df, keys, [as_col(c).asc_nulls_last() for c in order])
+    return _keep_first(df, keys, [as_col(c).asc_nulls_last() for c in order], partitions)
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str] | str, order_by: Sequence | None = None) -> DataFrame:
@@ -73,17 +77,24 @@ LATEST_VERSION_ORDER = (
 )
 
 
+def _partitions_to_sort(df: DataFrame) -> int | None:
+    """The number of partitions that ``df`` needs to have about ROWS_PER_SORT rows in each; None where
+    the session's own number is enough, which Spark then lowers for small tables."""
+    needed = df.count() // ROWS_PER_SORT + 1
+    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def latest_versions(landing: DataFrame) -> DataFrame:
     """Each non-null TransactionID's latest landed version, with ``_ParsedDate`` added."""
     rows = with_parsed_date(landing.filter(F.col("TransactionID").isNotNull()))
-    return keep_max(rows, "TransactionID", LATEST_VERSION_ORDER)
+    return keep_max(rows, "TransactionID", LATEST_VERSION_ORDER, _partitions_to_sort(landing))
 
 
 def first_versions(landing: DataFrame) -> DataFrame:
     """Each non-null TransactionID's first landed version (earliest on every comparison,
     nulls losing), with ``_ParsedDate`` added."""
     rows = with_parsed_date(landing.filter(F.col("TransactionID").isNotNull()))
-    return keep_min(rows, "TransactionID", LATEST_VERSION_ORDER)
+    return keep_min(rows, "TransactionID", LATEST_VERSION_ORDER, _partitions_to_sort(landing))
 
 
 def in_small_partitions(df: DataFrame, *keys: str) -> DataFrame:
