@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from txnrisk.operators import dedup
@@ -63,3 +65,29 @@ def test_landed_versions_are_sorted_in_partitions_of_bounded_size(spark, monkeyp
     assert _largest_partition(latest) < 150 and _largest_partition(first) < 150
     assert {(r["TransactionID"], r["CustomerID"]) for r in latest.collect()} == {(k, k + 2000) for k in range(2000)}
     assert {(r["TransactionID"], r["CustomerID"]) for r in first.collect()} == {(k, k) for k in range(2000)}
+
+
+def test_rows_are_dealt_without_gathering_them_in_memory(spark, monkeypatch, capsys):
+    landing = spark.range(4000).select(
+        (F.col("id") % 2000).alias("TransactionID"), F.col("id").alias("CustomerID"), F.lit(0.5).alias("RiskScore"),
+        F.lit(1.5).alias("TransactionAmount"), F.lit("2026-03-01").alias("TransactionDate"), F.lit("Approved").alias("Status"),
+        F.lit("a.csv").alias("LandingFile"), F.timestamp_seconds("id").alias("LandedAt"))
+
+    def dealt_to(df) -> int:
+        capsys.readouterr()
+        df.explain()
+        return max(int(n) for n in re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out))
+
+    monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 10)
+    monkeypatch.setattr(dedup, "ROWS_PER_SORT", 10)
+    assert dealt_to(dedup.latest_versions(landing)) == dealt_to(dedup.in_small_partitions(landing)) == 200
+    assert dedup.latest_versions(landing).count() == 2000
+
+    # A session with more partitions makes no difference to a large table.
+    monkeypatch.setattr(dedup, "ROWS_PER_SORT", 100)
+    session = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    try:
+        assert dealt_to(dedup.latest_versions(landing)) == 41
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", session)

@@ -3,8 +3,8 @@
 Picking a version is ``row_number() == 1`` over the key in version order. Most keys have one
 or two rows, so sorting them before they move would remove little and hold a whole input split
 in memory. Rows are therefore dealt by key first and sorted once; a key with very many rows
-spills to disk while it is sorted. Landed rows get more partitions than the session's number
-where that would leave too many rows in each.
+spills to disk while it is sorted. The number of partitions follows the number of rows, up to
+MOST_PARTITIONS.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ PARSED_DATE = "_ParsedDate"
 ROWS_PER_PARTITION = 250_000
 # Landed rows that a task sorts at once. What it keeps is often written as one file, so not fewer.
 ROWS_PER_SORT = 1_000_000
+# Up to this many partitions, Spark writes each row straight to its partition's file (the default of
+# spark.shuffle.sort.bypassMergeThreshold). With more, a task first gathers its input split in memory.
+MOST_PARTITIONS = 200
 
 
 def _keep_first(df: DataFrame, keys: Sequence[str] | str, order: Sequence[Column], partitions: int | None) -> DataFrame:
@@ -77,11 +80,19 @@ LATEST_VERSION_ORDER = (
 )
 
 
+def _partitions_for(df: DataFrame, rows_each: int) -> int:
+    """The number of partitions to deal ``df`` to, with about ``rows_each`` rows in each. Beyond
+    MOST_PARTITIONS times as many rows, partitions grow instead."""
+    return min(df.count() // rows_each + 1, MOST_PARTITIONS)
+
+
 def _partitions_to_sort(df: DataFrame) -> int | None:
-    """The number of partitions that ``df`` needs to have about ROWS_PER_SORT rows in each; None where
-    the session's own number is enough, which Spark then lowers for small tables."""
-    needed = df.count() // ROWS_PER_SORT + 1
-    return needed if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+    """The number of partitions to sort ``df`` in, at least one per core; None for a small table,
+    where Spark's own choice is enough."""
+    needed = _partitions_for(df, ROWS_PER_SORT)
+    if needed == 1:
+        return None
+    return max(needed, min(df.sparkSession.sparkContext.defaultParallelism, MOST_PARTITIONS))
 
 
 def latest_versions(landing: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def in_small_partitions(df: DataFrame, *keys: str) -> DataFrame:
     """
     # Equal doubles can differ in their bits (0.0 and -0.0), so they don't decide.
     exact = [f.name for f in df.schema.fields if f.dataType.typeName() not in ("double", "float")]
-    return df.repartition(df.count() // ROWS_PER_PARTITION + 1, *(keys or exact))
+    return df.repartition(_partitions_for(df, ROWS_PER_PARTITION), *(keys or exact))
 
 
 def count_copies(df: DataFrame, name: str = "Copies") -> DataFrame:
